@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from procura.constants import AS_OF
 from procura.functions.cleaning import blank_to_default, blank_zero_cast, code_name, null_to_default
-from procura.functions.numbers import mean_half_away
+from procura.functions.numbers import mean_half_away, ratio_of_means_half_away
 
 CONTRACT_COLUMNS = [
     "contract_id",
@@ -180,21 +180,17 @@ def last_contract_lots(facts: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def round_half_away(c, scale: int = 2):
-    """Round to ``scale`` decimals, halves away from zero (decimal HALF_UP)."""
-    return F.round(c, scale)
-
-
 def product_contract_stats(facts: DataFrame) -> DataFrame:
-    """Per product: mean price, mean gap (rounded up), price per day, first and last date."""
-    avg_price = F.avg("contracts_price")
-    avg_delta = F.avg("next_contracts_delta")
+    """Per product: mean price, mean gap (rounded up), price per day, first and last date.
+
+    Means are rounded half away from zero exactly (integer arithmetic).
+    """
     return facts.groupBy("spgz_name").agg(
         mean_half_away(F.col("contracts_price")).cast("decimal(29,2)").alias("avg_contracts_price"),
-        F.ceil(avg_delta).cast("bigint").alias("avg_contracts_delta"),
-        round_half_away(
-            F.when(avg_delta != 0, avg_price.cast("double") / avg_delta)
-        ).cast("decimal(38,2)").alias("avg_price_per_day"),
+        F.ceil(F.avg("next_contracts_delta")).cast("bigint").alias("avg_contracts_delta"),
+        ratio_of_means_half_away(F.col("contracts_price"), F.col("next_contracts_delta"))
+        .cast("decimal(38,2)")
+        .alias("avg_price_per_day"),
         F.min("contract_date").alias("first_contract_date"),
         F.max("contract_date").alias("last_contract_date"),
     )

@@ -8,13 +8,24 @@ has to be right on small data; the Spark jobs are planned for scale.
 
 
 
+def _round_ratio(num: str, den: str) -> str:
+    """num / den rounded half away from zero, num in cents; null when den is 0."""
+    return (
+        f"CASE WHEN ({den}) <> 0 THEN CAST(CAST(sign({num}) * sign({den}) * ((2 * abs({num}) + abs({den}))"
+        f" // (2 * abs({den}))) AS DECIMAL(38,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) END"
+    )
+
+
 def mean_half_away(col: str) -> str:
     """Exact mean of a 2-decimal column rounded half away from zero (integer cents)."""
-    cents = f"sum(CAST({col} * 100 AS HUGEINT))"
-    n = f"count({col})"
-    return (
-        f"CAST(CAST(sign({cents}) * ((2 * abs({cents}) + {n}) // (2 * {n})) AS DECIMAL(38,0))"
-        " * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2))"
+    return _round_ratio(f"sum(CAST({col} * 100 AS HUGEINT))", f"count({col})")
+
+
+def ratio_of_means_half_away(values: str, divisors: str) -> str:
+    """Exact avg(values) / avg(divisors) rounded half away from zero."""
+    return _round_ratio(
+        f"(sum(CAST({values} * 100 AS HUGEINT)) * count({divisors}))",
+        f"(CAST(sum({divisors}) AS HUGEINT) * count({values}))",
     )
 
 
@@ -210,8 +221,7 @@ PRODUCT_CONTRACT_STATS = "WITH " + FACTS + f"""
 SELECT spgz_name,
   CAST({mean_half_away("contracts_price")} AS DECIMAL(29,2)) AS avg_contracts_price,
   CAST(ceil(avg(next_contracts_delta)) AS BIGINT) AS avg_contracts_delta,
-  CAST(round(CASE WHEN avg(next_contracts_delta) <> 0
-    THEN avg(contracts_price) / avg(next_contracts_delta) END, 2) AS DECIMAL(38,2)) AS avg_price_per_day,
+  CAST({ratio_of_means_half_away("contracts_price", "next_contracts_delta")} AS DECIMAL(38,2)) AS avg_price_per_day,
   min(contract_date) AS first_contract_date, max(contract_date) AS last_contract_date
 FROM facts GROUP BY spgz_name"""
 
