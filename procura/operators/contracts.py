@@ -116,13 +116,9 @@ def build_contracts(lots: DataFrame) -> DataFrame:
     return apply_contract_defaults(distinct_contract_rows(lots))
 
 
-def contract_date_facts(contracts: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Per (product, contract date): summed price, days to the product's next date, contract ids.
-
-    ``contracts`` are de-duplicated contract rows (``build_contracts``). The
-    latest date of a product measures its gap to ``as_of`` (negative after it).
-    """
-    per_date = (
+def date_cells(contracts: DataFrame) -> DataFrame:
+    """Per (product, contract date): summed price (null when all null) and the contract ids."""
+    return (
         contracts.where(F.col("contract_date").isNotNull())
         .groupBy("spgz_name", "contract_date")
         .agg(
@@ -130,9 +126,13 @@ def contract_date_facts(contracts: DataFrame, as_of: _dt.date = AS_OF) -> DataFr
             F.sort_array(F.collect_set("contract_id")).alias("contract_ids"),
         )
     )
+
+
+def facts_from_cells(cells: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Add the days from each date to the product's next date (``as_of`` after the last)."""
     by_date = Window.partitionBy("spgz_name").orderBy("contract_date")
     next_date = F.coalesce(F.lead("contract_date").over(by_date), F.lit(as_of))
-    return per_date.select(
+    return cells.select(
         "spgz_name",
         "contract_date",
         "contracts_price",
@@ -141,6 +141,15 @@ def contract_date_facts(contracts: DataFrame, as_of: _dt.date = AS_OF) -> DataFr
     )
 
 
+def contract_date_facts(contracts: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Per (product, contract date): summed price, days to the product's next date, contract ids.
+
+    ``contracts`` are de-duplicated contract rows (``build_contracts``). The
+    latest date of a product measures its gap to ``as_of`` (negative after it).
+    """
+    return facts_from_cells(date_cells(contracts), as_of)
+
+
 def last_contract_lots(facts: DataFrame, contracts: DataFrame) -> DataFrame:
     """All lots of the contract signed on each product's latest contract date.
 
