@@ -29,11 +29,19 @@ from pyspark.sql import functions as F
 from procura.constants import BM25_B, BM25_K1
 from procura.functions.ids import with_stable_ids
 from procura.functions.text import analyzed_terms
+from procura.session import materialize
 
 # Scores are rounded before ranking so that equal sums reached in another
 # addition order tie exactly and fall to the tie-break columns.
 SCORE_DECIMALS = 9
 
+# Postings kept per term before the pruning bound is checked (see top_text_scores).
+PRUNE_DEPTH = 32
+
+# Scores are rounded before ranking; the margin (above the rounding unit)
+# keeps a bound that ties the k-th score on the safe side.
+BOUND_MARGIN = 1e-8
+
 
 def corpus_texts(docs: DataFrame, text_col: str, stem: bool) -> DataFrame:
     """Distinct non-null texts of a field with their document count and terms."""
@@ -87,7 +95,10 @@ def query_terms(queries: DataFrame, stem: bool) -> DataFrame:
 def text_scores(queries: DataFrame, docs: DataFrame, text_col: str, stem: bool) -> DataFrame:
     """(query, doc_text, score) for every document text sharing a term with the query (score > 0)."""
     weights = term_weights(docs, text_col, stem)
-    q = query_terms(queries, stem)
+    return _scores(query_terms(queries, stem), weights)
+
+
+def _scores(q: DataFrame, weights: DataFrame) -> DataFrame:
     return (
         q.join(weights, "term")
         .groupBy("query", "doc_text")
@@ -96,6 +107,87 @@ def text_scores(queries: DataFrame, docs: DataFrame, text_col: str, stem: bool)
     )
 
 
+def _full_scores(q: DataFrame, weights: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Complete scores of chosen (query, doc_text) pairs over all of the query's terms."""
+    return (
+        pairs.join(q, "query")
+        .join(weights, ["doc_text", "term"])
+        .groupBy("query", "doc_text")
+        .agg(F.round(F.sum(F.col("qtf") * F.col("weight")), SCORE_DECIMALS).alias("score"))
+        .where(F.col("score") > 0)
+    )
+
+
+def _kth_scores(scores: DataFrame, slots: DataFrame, k: int) -> DataFrame:
+    """(query, theta): score of the k-th best document of each query (copies of a text counted)."""
+    running = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("doc_text")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        scores.join(slots, "doc_text")
+        .withColumn("_docs", F.sum("slots").over(running))
+        .where(F.col("_docs") >= k)
+        .groupBy("query")
+        .agg(F.max("score").alias("theta"))
+    )
+
+
+def top_text_scores(queries: DataFrame, docs: DataFrame, text_col: str, stem: bool, k: int, depth: int) -> DataFrame:
+    """Scores of the document texts that can reach each query's top ``k`` documents, without all pairs.
+
+    Exact MaxScore pruning in two passes:
+    1. seed: every term keeps its ``depth`` highest-weighted postings (a
+       per-partition limit before the shuffle, so a frequent term costs
+       ``depth`` rows per task); the texts so reached are scored in full
+       and their k-th best score ``theta`` (copies counted) is a lower
+       bound of the query's true k-th score (0 with fewer than k);
+    2. the query's terms, by ascending maximum weight, are non-essential
+       while their summed maximum contribution stays below ``theta``: a
+       text holding none of the other (essential) terms scores below
+       ``theta`` and cannot enter the top ``k``. Texts holding an essential
+       term get their essential contributions summed in one aggregate; those
+       whose sum plus the non-essential maximum still reaches ``theta`` are
+       scored in full. Frequent low-weight terms are therefore never joined
+       with all their postings.
+
+    Query terms and postings are read several times, so they are written
+    once as tables in the session's checkpoint folder (shared storage,
+    lineage cut, nothing recomputed if an executor is lost).
+    """
+    q = materialize(query_terms(queries, stem), "query-terms")
+    weights = materialize(term_weights(docs, text_col, stem), "postings")
+    slots = corpus_texts(docs, text_col, stem=False).select(
+        "doc_text", F.least(F.col("copies"), F.lit(k)).alias("slots")
+    )
+    by_weight = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col("doc_text"))
+    kept = weights.withColumn("_r", F.row_number().over(by_weight)).where(F.col("_r") <= depth)
+    seed_pairs = q.join(kept.select("term", "doc_text"), "term").select("query", "doc_text").distinct()
+    theta = _kth_scores(_full_scores(q, weights, seed_pairs), slots, k)
+    max_weight = weights.groupBy("term").agg(F.max("weight").alias("max_weight"))
+    by_bound = Window.partitionBy("query").orderBy(F.col("max_weight"), F.col("term")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    bounded = (
+        q.join(max_weight, "term")
+        .join(theta, "query", "left")
+        .withColumn("_below", F.sum(F.col("qtf") * F.col("max_weight")).over(by_bound))
+    )
+    is_essential = F.col("theta").isNull() | (F.col("_below") >= F.col("theta") - BOUND_MARGIN)
+    essential = bounded.where(is_essential).select("query", "term", "qtf")
+    rest_bound = bounded.groupBy("query").agg(
+        F.coalesce(F.sum(F.when(~is_essential, F.col("qtf") * F.col("max_weight"))), F.lit(0.0)).alias("rest_max"),
+        F.max("theta").alias("theta"),
+    )
+    partial = (
+        essential.join(weights, "term")
+        .groupBy("query", "doc_text")
+        .agg(F.sum(F.col("qtf") * F.col("weight")).alias("partial"))
+        .join(rest_bound, "query")
+        .where(F.col("theta").isNull() | (F.col("partial") + F.col("rest_max") >= F.col("theta") - BOUND_MARGIN))
+    )
+    return _full_scores(q, weights, partial.select("query", "doc_text"))
+
+
 def _order(cols: list[str], nulls_last: bool) -> list[Column]:
     return [F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in cols]
 
@@ -121,7 +213,7 @@ def top_k(
         .where(F.col("_in_text") <= k)
         .drop("_in_text")
     )
-    scores = text_scores(queries, docs, text_col, stem)
+    scores = top_text_scores(queries, docs, text_col, stem, k, depth=max(PRUNE_DEPTH, 4 * k))
     hits = scores.join(first_docs, scores.doc_text == first_docs[text_col]).drop("doc_text")
     return rank_hits(hits, k, order_cols, nulls_last).select("query", "rank", *doc_cols, "score")
 

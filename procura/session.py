@@ -56,3 +56,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for tables written to cut lineage (below the checkpoint folder)."""
     return os.path.join(ensure_checkpoint_dir(spark), "tables")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage of an intermediate result that later steps read several
+    times: it is computed once, lives on shared storage (so a lost executor
+    costs no recomputation) and is read back with its real size known to
+    adaptive execution.
+    """
+    import uuid
+
+    path = os.path.join(checkpoint_root(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
