@@ -200,10 +200,13 @@ def top_k(
     order_cols: list[str],
     stem: bool,
     nulls_last: bool = True,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Best ``k`` documents per query by BM25 on ``text_col``; ties by ``order_cols`` ascending.
 
     Returns ``query``, ``rank`` (1..k), the document's columns and ``score``.
+    ``exhaustive`` scores every (query, text) pair sharing a term instead of
+    pruning; the result is the same.
     """
     doc_cols = docs.columns
     per_text = Window.partitionBy(text_col).orderBy(*_order(order_cols, nulls_last))
@@ -213,7 +216,10 @@ def top_k(
         .where(F.col("_in_text") <= k)
         .drop("_in_text")
     )
-    scores = top_text_scores(queries, docs, text_col, stem, k, depth=max(PRUNE_DEPTH, 4 * k))
+    if exhaustive:
+        scores = text_scores(queries, docs, text_col, stem)
+    else:
+        scores = top_text_scores(queries, docs, text_col, stem, k, depth=max(PRUNE_DEPTH, 4 * k))
     hits = scores.join(first_docs, scores.doc_text == first_docs[text_col]).drop("doc_text")
     return rank_hits(hits, k, order_cols, nulls_last).select("query", "rank", *doc_cols, "score")
 
