@@ -231,15 +231,19 @@ def naive_contract_baseline(series_month: DataFrame) -> DataFrame:
 
 
 def trend_season_forecast(series_month: DataFrame, periods: int = 30) -> DataFrame:
-    """Additive trend + month-of-year seasonality per product, forecast ``periods`` months ahead.
-
-    Trend: least-squares line of monthly spend on the month index. Season:
-    mean residual of each month of the year. The fit is a window aggregate per
-    product and each (product, month of year) row emits its own future months,
-    so there is no join. A closed-form stand-in for the iterative curve fit of
-    the research notes, not the same model.
+    """Linear trend + month-of-year seasonality per product, forecast ``periods`` months ahead.
+
+    The least-squares fit of spend = slope * month index + one intercept per
+    month of the year, solved in closed form: the slope is the pooled
+    within-month regression slope and each month's intercept is its mean
+    spend minus slope * its mean index. ``trend`` is the line through the
+    average intercept, ``season`` the month's offset from it. Everything is
+    window aggregates per product (no join); each (product, month of year)
+    row emits its own future months. A closed-form stand-in for the
+    iterative curve fit of the research notes, not the same model.
     """
     per_product = Window.partitionBy("spgz_name")
+    per_season = Window.partitionBy("spgz_name", "season")
     t = (F.year("contract_date") * 12 + F.month("contract_date") - 1).cast("double")
     base = series_month.select(
         "spgz_name",
@@ -248,31 +252,42 @@ def trend_season_forecast(series_month: DataFrame, periods: int = 30) -> DataFra
         t.alias("t"),
         F.month("contract_date").alias("season"),
     )
-    fitted = base.select(
+    centred = base.select(
+        "*",
+        (F.col("t") - F.avg("t").over(per_season)).alias("dt"),
+        (F.col("y") - F.avg("y").over(per_season)).alias("dy"),
+        F.avg("t").over(per_season).alias("season_t"),
+        F.avg("y").over(per_season).alias("season_y"),
+    )
+    slope = F.coalesce(
+        F.try_divide(F.sum(F.col("dt") * F.col("dy")).over(per_product), F.sum(F.col("dt") * F.col("dt")).over(per_product)),
+        F.lit(0.0),
+    )
+    fitted = centred.select(
         "*",
-        F.coalesce(F.regr_slope("y", "t").over(per_product), F.lit(0.0)).alias("slope"),
-        F.coalesce(F.regr_intercept("y", "t").over(per_product), F.avg("y").over(per_product)).alias("intercept"),
+        slope.alias("slope"),
         F.max("contract_date").over(per_product).alias("last_date"),
         F.max("t").over(per_product).alias("last_t"),
     )
     seasons = fitted.groupBy("spgz_name", "season").agg(
-        F.avg(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t"))).alias("season_effect"),
+        (F.max("season_y") - F.max("slope") * F.max("season_t")).alias("intercept"),
         F.max("slope").alias("slope"),
-        F.max("intercept").alias("intercept"),
         F.max("last_date").alias("last_date"),
         F.max("last_t").alias("last_t"),
     )
+    seasons = seasons.withColumn("level", F.avg("intercept").over(per_product))
     first_step = F.pmod(F.col("season") - F.month("last_date") - 1, F.lit(12)) + 1
     steps = F.when(first_step <= periods, F.sequence(first_step, F.lit(periods), F.lit(12))).otherwise(
         F.array().cast("array<int>")
     )
     future = seasons.select("*", F.explode(steps).alias("step"))
-    trend = F.col("intercept") + F.col("slope") * (F.col("last_t") + F.col("step"))
+    trend = F.col("level") + F.col("slope") * (F.col("last_t") + F.col("step"))
+    season = F.col("intercept") - F.col("level")
     return future.select(
         "spgz_name",
         F.col("step").cast("int").alias("step"),
         F.add_months(F.col("last_date"), F.col("step")).alias("period"),
         trend.alias("trend"),
-        F.col("season_effect").alias("season"),
-        (trend + F.col("season_effect")).alias("forecast"),
+        season.alias("season"),
+        (trend + season).alias("forecast"),
     )
