@@ -154,8 +154,19 @@ def top_text_scores(queries: DataFrame, docs: DataFrame, text_col: str, stem: bo
     once as tables in the session's checkpoint folder (shared storage,
     lineage cut, nothing recomputed if an executor is lost).
     """
+    q, weights = field_index(queries, docs, text_col, stem)
+    return pruned_text_scores(q, weights, docs, text_col, k, depth)
+
+
+def field_index(queries: DataFrame, docs: DataFrame, text_col: str, stem: bool) -> tuple[DataFrame, DataFrame]:
+    """Query terms and document postings of one field, each written once to the checkpoint folder."""
     q = materialize(query_terms(queries, stem), "query-terms")
     weights = materialize(term_weights(docs, text_col, stem), "postings")
+    return q, weights
+
+
+def pruned_text_scores(q: DataFrame, weights: DataFrame, docs: DataFrame, text_col: str, k: int, depth: int) -> DataFrame:
+    """The two MaxScore passes of :func:`top_text_scores` over a prepared field index."""
     slots = corpus_texts(docs, text_col, stem=False).select(
         "doc_text", F.least(F.col("copies"), F.lit(k)).alias("slots")
     )
@@ -238,21 +249,50 @@ def top_k_fields(
     order_cols: list[str],
     stem: bool,
     nulls_last: bool = True,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Best ``k`` documents per query scoring several fields: score = max over fields of boost * field score.
 
     Each field has its own statistics (over documents whose field is not null).
+    A document in the overall top ``k`` is in the top ``k`` of its best field
+    (whatever ranks above it there ranks above it overall), so the candidates
+    are each field's own pruned top ``k``; only they are scored on every field.
+    ``exhaustive`` scores every (query, document) pair sharing a term instead.
     """
     doc_cols = docs.columns
-    keyed = with_stable_ids(docs, doc_cols, "_doc")
+    order = order_cols + ["_doc"]
+    keyed = materialize(with_stable_ids(docs, doc_cols, "_doc"), "field-docs")
+    index = {field: field_index(queries, keyed, field, stem) for field in boosts}
+    if exhaustive:
+        candidates = None
+    else:
+        depth = max(PRUNE_DEPTH, 4 * k)
+        per_field = []
+        for field in boosts:
+            q, weights = index[field]
+            scores = pruned_text_scores(q, weights, keyed, field, k, depth)
+            per_text = Window.partitionBy(field).orderBy(*_order(order, nulls_last))
+            first_docs = (
+                keyed.where(F.col(field).isNotNull())
+                .withColumn("_in_text", F.row_number().over(per_text))
+                .where(F.col("_in_text") <= k)
+                .select("_doc", field, *order_cols)
+            )
+            hits = scores.join(first_docs, scores.doc_text == first_docs[field])
+            per_field.append(rank_hits(hits, k, order, nulls_last).select("query", "_doc"))
+        candidates = reduce(lambda a, b: a.unionByName(b), per_field).distinct()
     parts = []
     for field, boost in boosts.items():
-        scores = text_scores(queries, docs, field, stem)
-        parts.append(
-            scores.join(keyed.select("_doc", field), scores.doc_text == keyed[field]).select(
-                "query", "_doc", (F.col("score") * boost).alias("score")
-            )
-        )
+        q, weights = index[field]
+        texts = keyed.select("_doc", F.col(field).alias("doc_text")).where(F.col("doc_text").isNotNull())
+        if candidates is None:
+            scores = _scores(q, weights)
+            scored = scores.join(texts, "doc_text")
+        else:
+            pairs = candidates.join(texts, "_doc")
+            scores = _full_scores(q, weights, pairs.select("query", "doc_text").distinct())
+            scored = pairs.join(scores, ["query", "doc_text"])
+        parts.append(scored.select("query", "_doc", (F.col("score") * boost).alias("score")))
     best = reduce(lambda a, b: a.unionByName(b), parts).groupBy("query", "_doc").agg(F.max("score").alias("score"))
     hits = best.join(keyed, "_doc")
-    return rank_hits(hits, k, order_cols, nulls_last).select("query", "rank", *doc_cols, "score")
+    return rank_hits(hits, k, order, nulls_last).select("query", "rank", *doc_cols, "score")

@@ -74,3 +74,13 @@ def test_pruned_top_k_equals_exhaustive(spark, k):
     pruned = S.top_k(queries, docs, "contract_subject", k, order, True)
     full = S.top_k(queries, docs, "contract_subject", k, order, True, exhaustive=True)
     assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_pruned_two_field_search_equals_exhaustive(spark):
+    base = os.path.join(data_root(), "odd")
+    docs = search_jobs.table_jobs.build_classifier(spark, base).select("kpgz_code", "kpgz_name", "spgz_code", "spgz_name")
+    queries = search_jobs.ledger_item_queries(spark, base)
+    args = (queries, docs, {"kpgz_name": 1.0, "spgz_name": 2.0}, 5, ["spgz_code", "kpgz_code"], False)
+    pruned = S.top_k_fields(*args)
+    full = S.top_k_fields(*args, exhaustive=True)
+    assert sorted(map(tuple, pruned.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
