@@ -262,7 +262,8 @@ def top_k_fields(
     doc_cols = docs.columns
     order = order_cols + ["_doc"]
     keyed = materialize(with_stable_ids(docs, doc_cols, "_doc"), "field-docs")
-    index = {field: field_index(queries, keyed, field, stem) for field in boosts}
+    q_terms = materialize(query_terms(queries, stem), "query-terms")
+    index = {field: (q_terms, materialize(term_weights(keyed, field, stem), "postings")) for field in boosts}
     if exhaustive:
         candidates = None
     else:
