@@ -1,7 +1,7 @@
 """Procurement and inventory analytics on Spark.
 
 Every operator takes DataFrames and returns a DataFrame; nothing is collected
-to the driver. Products (``spgz_name``) are processed all at once, so asking
+to the Spark driver. Products (``spgz_name``) are processed all at once, so asking
 for one product is a filter on the result, which Catalyst pushes below the
 aggregates and windows.
 """

@@ -21,7 +21,7 @@ NO_LONGER_REGULAR = "Закупка больше не регулярна"
 REGULAR = "Закупка регулярна"
 
 # Text for products that stopped being regular: prefix, separator, suffix
-# (the suffix keeps the source wording and spelling).
+# (wording and spelling kept exactly).
 REGULAR_PERIOD_PREFIX = "Закупка была регулярна с "
 REGULAR_PERIOD_SEPARATOR = " по "
 REGULAR_PERIOD_SUFFIX = ", но потом пересатала проводиться"
@@ -31,7 +31,7 @@ STOCK_REGULAR = "Регулярные товары"
 STOCK_IRREGULAR = "Нерегулярные товары"
 
 # Forecast horizons in months and the period-end labels the reports use
-# (the year label is the source's 2023-09-30).
+# (the year horizon is labelled 2023-09-30).
 HORIZON_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 FINANCIAL_PERIOD_END = {
     "month": _dt.date(2023, 2, 1),

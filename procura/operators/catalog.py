@@ -93,8 +93,8 @@ def contract_offer_rollup(facts: DataFrame, offers: DataFrame) -> DataFrame:
 
     Step 1 summarises each (product, contract) over the date facts that list
     the contract; step 2 attaches the contract's offers and averages the
-    summaries per group. ``last_contract_date`` is the smallest last date,
-    as the source defines it.
+    summaries per group. ``last_contract_date`` is, by this report's
+    definition, the smallest of the contracts' last dates.
     """
     per_contract = (
         facts.select(

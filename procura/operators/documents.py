@@ -14,8 +14,8 @@ BULK_BATCH = 10_000
 def contract_document_rows(last_lots: DataFrame, forecast_month: DataFrame, restriction_hits: DataFrame) -> DataFrame:
     """One row per lot of each product's last contract, with the product's next forecast contract.
 
-    start_date is the first forecast date; end_date adds the forecast gap as
-    days (the source adds the month count as days); entity_id is the best
+    start_date is the first forecast date; end_date adds the forecast gap, a
+    number of months, as that many days; entity_id is the best
     restriction entry for the lot's product name, '' when none.
     """
     first_step = forecast_month.where(F.col("step") == 1).select(
@@ -46,7 +46,7 @@ def contract_document(rows: DataFrame) -> DataFrame:
 
     Each lot entry carries its delivery schedule (start, end, year), start
     price and the product enumeration (position code, category code and
-    name, supplier selection type). Fields the source leaves empty stay ''.
+    name, supplier selection type). Fields without data are ''.
     """
     blank = F.lit("")
     lot = F.struct(

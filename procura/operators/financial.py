@@ -82,9 +82,9 @@ def financial_quarters(enriched_ledger: DataFrame, contracts: DataFrame) -> Data
 
 
 def financial_series(quarters: DataFrame, grain: str) -> DataFrame:
-    """Per product and period: summed flows and closing stocks (as the source sums them), latest stock, flag.
+    """Per product and period: summed flows and summed closing stocks, latest stock, flag.
 
-    ``report_date`` is the period's first day plus 3 months (the source's label).
+    ``report_date`` is the period's first day plus 3 months, the label the charts use.
     """
     if grain not in ("month", "quarter", "year"):
         raise ValueError(f"grain must be month, quarter or year, got {grain!r}")

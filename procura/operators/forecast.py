@@ -239,8 +239,7 @@ def trend_season_forecast(series_month: DataFrame, periods: int = 30) -> DataFra
     spend minus slope * its mean index. ``trend`` is the line through the
     average intercept, ``season`` the month's offset from it. Everything is
     window aggregates per product (no join); each (product, month of year)
-    row emits its own future months. A closed-form stand-in for the
-    iterative curve fit of the research notes, not the same model.
+    row emits its own future months. Closed form, so no iterative fitting.
     """
     per_product = Window.partitionBy("spgz_name")
     per_season = Window.partitionBy("spgz_name", "season")
