@@ -84,3 +84,28 @@ def test_pruned_two_field_search_equals_exhaustive(spark):
     pruned = S.top_k_fields(*args)
     full = S.top_k_fields(*args, exhaustive=True)
     assert sorted(map(tuple, pruned.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
+def test_restriction_search_matches_exhaustive_scoring(spark):
+    base = os.path.join(data_root(), "odd")
+    got = sorted(
+        (r.query, r.entity_id, r.okpd2_code, r.restrictions, round(r.score, 6))
+        for r in search_jobs.search_restrictions(spark, base).collect()
+    )
+    docs = [r.asDict() for r in search_jobs.read_table(spark, base, "restrictions").collect()]
+    queries = [r.spgz_name for r in contract_jobs.contracts_table(spark, base).select("spgz_name").distinct().collect()]
+    want = brute_top_k(queries, docs, "name", 1, ["entity_id", "okpd2_code", "restrictions"], True)
+    expected = sorted(
+        (q, d["entity_id"], d["okpd2_code"], d["restrictions"], round(s, 6)) for q, hits in want.items() for d, s in hits
+    )
+    assert got == expected
+
+
+def test_storage_cost_search_matches_exhaustive_scoring(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    docs = search_jobs.ledger_jobs.storage_cost_stats(spark, base)
+    queries = search_jobs.ledger_item_queries(spark, base)
+    got = sorted((r.query, r.rank, r.category, round(r.score, 6)) for r in S.top_k(queries, docs, "category", 5, ["category"], False).collect())
+    want = brute_top_k([r.query for r in queries.collect()], [r.asDict() for r in docs.collect()], "category", 5, ["category"], False)
+    expected = sorted((q, i + 1, d["category"], round(s, 6)) for q, hits in want.items() for i, (d, s) in enumerate(hits))
+    assert got == expected
