@@ -80,7 +80,7 @@ def test_quarter_grid_and_year_series_match_sql(spark):
     con.register("contracts", contracts.select("contract_id", "lot_number", "spgz_name").toArrow())
     expected = con.sql(QUARTERS_SQL).fetchall()
     assert_same_rows(spark_rows(quarters), expected)
-    quarter_table = con.sql(QUARTERS_SQL).fetch_arrow_table()
+    quarter_table = con.sql(QUARTERS_SQL).to_arrow_table()
     con.register("quarters", quarter_table)
     series = FIN.financial_series(quarters, "year")
     assert_same_rows(spark_rows(series), con.sql(SERIES_YEAR_SQL).fetchall())
