@@ -91,3 +91,9 @@ def match_report(runs: dict[str, DataFrame]) -> DataFrame:
 def unmatched_lines(match: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """The lines a match run could not match, with their ids and item names."""
     return match.where(~F.col("matched")).select(id_col, name_col)
+
+
+def load_report(stages: dict[str, DataFrame], key: list[str]) -> DataFrame:
+    """Rows, distinct rows and distinct key tuples of each stage of a load (before and after cleaning)."""
+    parts = [uniqueness(df, key, stage).withColumnRenamed("table_name", "stage") for stage, df in stages.items()]
+    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -70,3 +70,26 @@ def contract_offer_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restriction_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return _restriction_text(read_table(spark, base_dir, "restrictions"))
+
+
+def contract_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contract rows before and after de-duplication: rows, distinct rows, distinct lot keys."""
+    renamed = C.rename_contract_lots(read_table(spark, base_dir, "contract_lots"))
+    return Q.load_report({"raw": renamed, "cleaned": C.build_contracts(read_table(spark, base_dir, "contract_lots"))}, list(C.CONTRACT_KEY))
+
+
+def offer_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offer rows before and after de-duplication: rows, distinct rows, distinct (contract, offer, characteristics)."""
+    offers = read_table(spark, base_dir, "offers")
+    raw = offers.select(
+        "*", offers.reg_num.cast("string").alias("contract_id"), offers.characteristic_name.alias("characteristics")
+    )
+    return Q.load_report({"raw": raw, "cleaned": build_offers(spark, base_dir)}, ["contract_id", "ste_name", "characteristics"])
+
+
+def ledger_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger rows in long form and in the wide table: rows, distinct rows, distinct line keys."""
+    ledgers = read_ledgers(spark, base_dir)
+    long_rows = ledgers[0].unionByName(ledgers[1]).unionByName(ledgers[2])
+    wide = build_financial_ledger(spark, base_dir).drop("id")
+    return Q.load_report({"long": long_rows, "wide": wide}, L.LINE_KEY)
