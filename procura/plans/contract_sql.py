@@ -230,3 +230,15 @@ SELECT kpgz_code, CAST(year(contract_date) AS INTEGER) AS year, max(kpgz_code_na
   CAST(COALESCE(sum(contract_price), 0) AS DECIMAL(25,2)) AS total_price,
   count(DISTINCT contract_id) AS contracts, count(*) AS lots, count(DISTINCT spgz_name) AS products
 FROM contracts WHERE contract_date IS NOT NULL GROUP BY kpgz_code, year(contract_date)"""
+
+# Renamed raw contract rows with their repeats (the input of de-duplication).
+RAW_CONTRACT_ROWS = CONTRACT_ROWS.replace("contract_rows AS (\n  SELECT DISTINCT", "raw_rows AS (\n  SELECT")
+
+CONTRACT_LOAD_REPORT = "WITH " + CONTRACTS + "," + RAW_CONTRACT_ROWS + """
+SELECT 'raw' AS stage, (SELECT count(*) FROM raw_rows) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_rows)) AS distinct_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT contract_id, lot_number, spgz_code, kpgz_code FROM raw_rows)) AS distinct_keys
+UNION ALL
+SELECT 'cleaned', (SELECT count(*) FROM contracts),
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM contracts)),
+  (SELECT count(*) FROM (SELECT DISTINCT contract_id, lot_number, spgz_code, kpgz_code FROM contracts))"""

@@ -37,3 +37,14 @@ def test_matches_reference_sql(spark, name, sql, folder):
     cols, expected = sql_rows(base, sql)
     assert df.columns == cols
     assert_same_rows(spark_rows(df), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_report_matches_reference_sql(spark, folder):
+    from procura.plans import table_jobs
+
+    base = os.path.join(data_root(), folder)
+    df = table_jobs.contract_load_report(spark, base)
+    cols, expected = sql_rows(base, S.CONTRACT_LOAD_REPORT)
+    assert df.columns == cols
+    assert_same_rows(spark_rows(df), expected)
