@@ -39,6 +39,8 @@ SKETCH_PARTS = 64
 # Sets of up to so many shingles have one shingle per segment.
 SINGLES = 128
 BLOCK = 256
+FILTER_BITS = 26
+FILTER_CHUNKS = 64
 # Shingles are numbers of 48 bits, six bytes each, in stored sets.
 UNIVERSE_BITS = 48
 
@@ -58,31 +60,36 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64)]))[0].astype(np.int64))
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """Stored per document: doc_id, set_id, n_shingles and its packed shingles; per task: its part of the frequency sketch."""
+def stored_set(text: str | None) -> np.ndarray:
+    """The shingles of a text as numbers of the universe, ascending."""
+    return np.unique(shingle_set(text) >> np.uint64(64 - UNIVERSE_BITS))
+
+
+def describe_sets(docs: DataFrame) -> DataFrame:
+    """Stored per document: doc_id, set_id and n_shingles; per task: its part of the frequency sketch."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
             for k in range(0, len(batch), 1000):
                 part = batch.iloc[k : k + 1000]
-                sets = [np.unique(shingle_set(text) >> np.uint64(64 - UNIVERSE_BITS)) for text in part["text"]]
-                for cell in np.array_split(np.concatenate(sets) >> np.uint64(UNIVERSE_BITS - SKETCH_BITS), 4):
-                    counts += np.bincount(cell.astype(np.int64), minlength=len(counts))
-                yield pd.DataFrame({"doc_id": part["doc_id"], "set_id": list(map(_set_id, sets)), "n_shingles": list(map(len, sets)), "shingles": list(map(_pack, sets)), "part": -1, "counts": None})
+                sets = [stored_set(text) for text in part["text"]]
+                counts += np.bincount((np.concatenate(sets) >> np.uint64(UNIVERSE_BITS - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
+                yield pd.DataFrame({"doc_id": part["doc_id"], "set_id": list(map(_set_id, sets)), "n_shingles": list(map(len, sets)), "part": -1, "counts": None})
         if counts.any():
-            parts = np.minimum(counts, 2**31 - 1).astype("<u4").reshape(SKETCH_PARTS, -1)
-            yield pd.DataFrame({"doc_id": None, "set_id": 0, "n_shingles": -1, "shingles": None, "part": range(SKETCH_PARTS), "counts": [p.tobytes() for p in parts]})
+            # Counts beyond 16 bits within one task are hot at any rate.
+            parts = np.minimum(counts, 2**16 - 1).astype("<u2").reshape(SKETCH_PARTS, -1)
+            yield pd.DataFrame({"doc_id": None, "set_id": 0, "n_shingles": -1, "part": range(SKETCH_PARTS), "counts": [p.tobytes() for p in parts]})
 
-    schema = "doc_id long, set_id long, n_shingles long, shingles binary, part int, counts binary"
-    return materialize(docs.select("doc_id", "text").mapInPandas(build, schema), "shingle-sets")
+    schema = "doc_id long, set_id long, n_shingles long, part int, counts binary"
+    return materialize(docs.select("doc_id", "text").mapInPandas(build, schema), "shingle-set-sizes")
 
 
 def frequency_classes(stored: DataFrame) -> np.ndarray:
     """Per cell of the sketch, the binary logarithm of its count in eighths."""
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(c, "<u4").astype(np.float64) for c in rows["counts"]], axis=0)
+        total = np.sum([np.frombuffer(c, "<u2").astype(np.float64) for c in rows["counts"]], axis=0)
         return pd.DataFrame({"part": rows["part"].iloc[:1], "classes": [np.round(8 * np.log2(1 + total)).astype("<u2").tobytes()]})
 
     rows = stored.where("part >= 0").select("part", "counts").groupBy("part").applyInPandas(add, "part int, classes binary").collect()
@@ -90,6 +97,31 @@ def frequency_classes(stored: DataFrame) -> np.ndarray:
     return np.frombuffer(found, "<u2") if found else np.zeros(1 << SKETCH_BITS, np.uint16)
 
 
+def membership_filter(ids: DataFrame) -> np.ndarray:
+    """Bit map of fixed size that is set for every id of ``ids`` (set_id) and for few others.
+
+    It saves shuffling sets that nothing shares; with very many ids it lets more
+    pass, never fewer.
+    """
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros((1 << FILTER_BITS) // FILTER_CHUNKS, bool)
+        bits[rows["place"].to_numpy(np.int64) // FILTER_CHUNKS] = True
+        return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
+
+    found = np.zeros((FILTER_CHUNKS, (1 << FILTER_BITS) // FILTER_CHUNKS // 8), np.uint8)
+    places = ids.select(F.col("set_id").bitwiseAND((1 << FILTER_BITS) - 1).alias("place")).distinct()
+    spread = places.withColumn("chunk", F.pmod("place", F.lit(FILTER_CHUNKS)).cast("int"))
+    for row in spread.groupBy("chunk").applyInPandas(fill, "chunk int, bits binary").collect():
+        found[row["chunk"]] = np.frombuffer(row["bits"], np.uint8)
+    return found
+
+
+def passes(bits: np.ndarray, set_ids: np.ndarray) -> np.ndarray:
+    place = set_ids & ((1 << FILTER_BITS) - 1)
+    chunk, at = place % FILTER_CHUNKS, place // FILTER_CHUNKS
+    return (bits[chunk, at // 8] >> (7 - at % 8)) & 1 == 1
+
+
 def signatures(shingles: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Signatures under which a set must be listed to meet every set of similarity 0.75 or more.
 
@@ -160,48 +192,60 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     shingles and link with nothing. Equal texts always link, repeated rows too.
     """
     percent = 75
-    stored = shingle_sets(docs)
+    texts = docs.select("text")
+    stored = describe_sets(docs)
     classes = frequency_classes(stored)
-    sets = stored.where("n_shingles > 0")
+    sets = stored.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n"))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k in range(0, len(batch), 2000):
-                part = batch.iloc[k : k + 2000]
-                found = [signatures(_unpack(s), classes) for s in part["shingles"]]
-                yield pd.DataFrame({"signature": np.concatenate(found).view(np.int64), "set_id": np.repeat(part["set_id"].to_numpy(), list(map(len, found)))})
+            for k in range(0, len(batch), 1000):
+                found = [stored_set(text) for text in batch["text"].iloc[k : k + 1000]]
+                names = [signatures(s, classes) for s in found]
+                yield pd.DataFrame({"signature": np.concatenate(names).view(np.int64), "set_id": np.repeat(np.array(list(map(_set_id, found)), np.int64), list(map(len, names)))})
 
-    signed = sets.select("set_id", "shingles").mapInPandas(sign, "signature long, set_id long")
+    signed = texts.mapInPandas(sign, "signature long, set_id long")
     listed = Window.partitionBy("signature").orderBy("set_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shared = signed.withColumn("head", F.first("set_id").over(listed)).where("set_id != head").select("head", "set_id").distinct()
     members = materialize(shared, "shingle-lists")
     members = members.unionByName(members.select("head", F.col("head").alias("set_id")).distinct())
+    needed = membership_filter(members.select("set_id"))
 
-    needed = members.select("set_id").distinct()
-    content = sets.join(needed, "set_id", "left_semi").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("shingles").alias("shingles"))
-    by_size = Window.partitionBy("head").orderBy("n", "set_id")
-    placed = members.join(content, "set_id").withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK).cast("int"))
-    packed = placed.groupBy("head", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.collect_list(F.struct("set_id", "shingles")).alias("sets"))
-    blocks = materialize(packed, "shingle-blocks")
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for k in range(0, len(batch), 1000):
+                found = [stored_set(text) for text in batch["text"].iloc[k : k + 1000]]
+                ids = np.array(list(map(_set_id, found)), np.int64)
+                chosen = np.flatnonzero(passes(needed, ids))
+                yield pd.DataFrame({"set_id": ids[chosen], "shingles": [_pack(found[c]) for c in chosen]})
 
-    left, right = blocks.select("head", "block", "most").alias("l"), blocks.select("head", "block", "least").alias("r")
-    close = (F.col("l.head") == F.col("r.head")) & (F.col("l.block") <= F.col("r.block")) & (100 * F.col("l.most") >= percent * F.col("r.least"))
+    content = texts.mapInPandas(pack, "set_id long, shingles binary").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    by_size = Window.partitionBy("head").orderBy("n", "set_id")
+    placed = members.join(sets, "set_id").withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK).cast("int"))
+    packed = placed.join(content, "set_id").groupBy("head", "block")
+    blocks = materialize(packed.agg(F.min("n").alias("least"), F.max("n").alias("most"), F.collect_list(F.struct("set_id", "shingles")).alias("sets")), "shingle-blocks")
+
+    # A block is compared with itself where it lies; only lists of several blocks are joined.
+    alone = blocks.select(F.col("sets").alias("a_sets"), F.array().cast(blocks.schema["sets"].dataType).alias("b_sets"))
+    left, right = blocks.select("head", "block", "most").alias("l"), blocks.where("block > 0").select("head", "block", "least").alias("r")
+    close = (F.col("l.head") == F.col("r.head")) & (F.col("l.block") < F.col("r.block")) & (100 * F.col("l.most") >= percent * F.col("r.least"))
     pairs = left.join(right, close).select("l.head", F.col("l.block").alias("a"), F.col("r.block").alias("b"))
-    tasks = pairs.join(blocks.select("head", F.col("block").alias("a"), F.col("sets").alias("a_sets")), ["head", "a"])
-    tasks = tasks.join(blocks.select("head", F.col("block").alias("b"), F.col("sets").alias("b_sets")), ["head", "b"])
+    several = pairs.join(blocks.select("head", F.col("block").alias("a"), F.col("sets").alias("a_sets")), ["head", "a"])
+    several = several.join(blocks.select("head", F.col("block").alias("b"), F.col("sets").alias("b_sets")), ["head", "b"])
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for a, b, a_sets, b_sets in zip(batch["a"], batch["b"], batch["a_sets"], batch["b_sets"], strict=True):
-                both = [*a_sets] if a == b else [*a_sets, *b_sets]
-                ids, content = np.array([s["set_id"] for s in both]), [_unpack(s["shingles"]) for s in both]
-                i, j = linked_sets(content[: len(a_sets)], None if a == b else content[len(a_sets) :], percent)
+            for a_sets, b_sets in zip(batch["a_sets"], batch["b_sets"], strict=True):
+                both = [*a_sets, *b_sets]
+                ids, found = np.array([s["set_id"] for s in both]), [_unpack(s["shingles"]) for s in both]
+                i, j = linked_sets(found[: len(a_sets)], found[len(a_sets) :] or None, percent)
                 if len(i):
                     root = unite(np.arange(len(ids)), i, j)
                     moved = np.flatnonzero(root != np.arange(len(ids)))
                     yield pd.DataFrame({"a": ids[moved], "b": ids[root[moved]]})
 
-    groups = connected_components(tasks.select("a", "b", "a_sets", "b_sets").mapInPandas(verify, "a long, b long"))
+    links = alone.mapInPandas(verify, "a long, b long").unionByName(several.select("a_sets", "b_sets").mapInPandas(verify, "a long, b long"))
+    groups = connected_components(links)
     own = stored.where("n_shingles >= 0").select("doc_id", "set_id", "n_shingles")
     grouped = own.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     # Sets without links are groups of their own; so is every document without shingles.
