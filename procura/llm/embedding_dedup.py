@@ -46,7 +46,8 @@ def principal_axes(points: DataFrame, dimensions: int = GRID_DIMENSIONS) -> dict
                 x = np.stack(same["unit"].to_numpy())
                 x = np.column_stack([np.ones(len(x)), x])
                 total[width] = total.get(width, 0) + x.T @ x
-        yield pd.DataFrame({"width": list(total), "products": [t.ravel() for t in total.values()]})
+        if total:
+            yield pd.DataFrame({"width": list(total), "products": [t.ravel() for t in total.values()]})
 
     found = points.select("unit").mapInPandas(sums, "width int, products array<double>").toPandas()
     axes = {}
