@@ -29,23 +29,27 @@ def null_to_default(c: str | Column, default) -> Column:
 
 
 def blank_zero_cast(c: str | Column, dtype: str) -> Column:
-    """Blank text is 0, other text is cast (a non-number fails the job), null stays null."""
+    """Blank text is 0, numbers in decimal notation are cast, null stays null; any other text fails the job."""
     c = col_(c)
-    return F.when(c == F.lit(""), F.lit(0).cast(dtype)).otherwise(c.cast(dtype))
+    return (
+        F.when(c.isNull(), F.lit(None).cast(dtype))
+        .when(c == F.lit(""), F.lit(0).cast(dtype))
+        .when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), c.cast(dtype))
+        .otherwise(F.raise_error(F.concat(F.lit("not a number: "), c)).cast(dtype))
+    )
 
 
 def whole_number_text(c: str | Column, dtype: str) -> Column:
     """Blank is 0, whole-number text is that number, null stays null.
 
-    Text that is not a whole number is rejected: the cast of the marker string
-    raises under ANSI casts, failing the job instead of guessing.
+    Text that is not a whole number fails the job instead of being guessed at.
     """
     c = col_(c)
-    checked = F.when(c.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(c)).otherwise(
-        F.concat(F.lit("not a whole number: "), c)
-    )
-    return F.when(c.isNull(), F.lit(None).cast(dtype)).when(c == F.lit(""), F.lit(0).cast(dtype)).otherwise(
-        checked.cast("long").cast(dtype)
+    return (
+        F.when(c.isNull(), F.lit(None).cast(dtype))
+        .when(c == F.lit(""), F.lit(0).cast(dtype))
+        .when(c.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(c).cast("long").cast(dtype))
+        .otherwise(F.raise_error(F.concat(F.lit("not a whole number: "), c)).cast(dtype))
     )
 
 

@@ -1,21 +1,23 @@
-"""Stable 64-bit row ids without a global sort."""
+"""Row ids that depend on the rows alone."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows are numbered within so many buckets, so numbering runs in parallel at any size.
+BUCKETS = 1 << 20
+
 
 def with_stable_ids(df: DataFrame, unique_cols: list[str], id_col: str = "id") -> DataFrame:
-    """Add a 64-bit id, unique per row, that does not change when the plan is recomputed.
+    """Add a 64-bit id, unique per row, that every plan over the same rows computes alike.
 
-    Rows are hash-partitioned by ``unique_cols`` into a fixed number of
-    partitions and sorted by them inside each partition; the id is partition
-    index (high bits) plus position. ``unique_cols`` must identify a row.
-    A fixed partition count is kept by adaptive execution, so ids are the same
-    whenever the lineage is re-run (for instance after an executor is lost),
-    unlike ids taken from arrival order after a shuffle.
+    A hash of ``unique_cols`` picks a bucket, and rows are numbered by those
+    columns within it; bucket and number make the id. It doesn't depend on how
+    Spark partitions the data, on which columns are read or on earlier runs.
+    ``unique_cols`` must identify a row.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartition(parts, *unique_cols).sortWithinPartitions(*unique_cols)
-    return ordered.withColumn(id_col, F.monotonically_increasing_id())
+    bucket = F.pmod(F.xxhash64(*unique_cols), F.lit(BUCKETS))
+    number = F.row_number().over(Window.partitionBy("_bucket").orderBy(*unique_cols))
+    keyed = df.withColumn("_bucket", bucket).withColumn("_number", number)
+    return keyed.withColumn(id_col, F.shiftleft("_bucket", 40) + F.col("_number")).drop("_bucket", "_number")

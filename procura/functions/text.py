@@ -2,8 +2,9 @@
 
 Tokens follow the Unicode word-boundary rules (UAX #29) for letters and
 digits: a word is a run of letters, digits and underscores in which a letter
-may be joined to the next letter by ``: · . ' ’`` and a digit to the next
-digit by ``, ; . ' ’`` (so ``0,5`` and ``don't`` stay one word while
+may be joined to the next letter by a colon, a middle dot, a full stop or an
+apostrophe and a digit to the next digit by a comma, a semicolon, a full stop
+or an apostrophe, in any of their Unicode forms (so ``0,5`` and ``don't`` stay one word while
 ``г/м2`` is two). Only tokens holding a letter or digit are kept. The same
 expression runs in Spark (Java regex) and DuckDB (RE2): it needs no
 look-around.
@@ -24,12 +25,18 @@ from pyspark.sql.types import ArrayType, StringType
 
 # Letters (with combining marks and letter numbers), then their joiners;
 # decimal digits, then their joiners; underscore joins anything.
-WORD_PATTERN = r"(?:[\p{L}\p{M}\p{Nl}](?:[:·.'’][\p{L}\p{M}\p{Nl}])*|\p{Nd}(?:[,;.'’]\p{Nd})*|_)+"
+_EITHER = ".'‘’․﹒＇．"
+_LETTERS = _EITHER + ":··՟״‧︓﹕："
+_DIGITS = _EITHER + ",;;։،؍٬߸⁄︐︔﹐﹔，；"
+WORD_PATTERN = rf"(?:[\p{{L}}\p{{M}}\p{{Nl}}](?:[{_LETTERS}][\p{{L}}\p{{M}}\p{{Nl}}])*|\p{{Nd}}(?:[{_DIGITS}]\p{{Nd}})*|_)+"
+
+# Invisible characters such as the soft hyphen are no part of a word and don't end it.
+FORMAT_PATTERN = r"\p{Cf}"
 
 
 def word_tokens(text: Column) -> Column:
     """Lower-cased word tokens of ``text`` in order, repeats kept; null text gives null."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+    found = F.regexp_extract_all(F.regexp_replace(F.lower(text), FORMAT_PATTERN, ""), F.lit(WORD_PATTERN), 0)
     return F.filter(found, lambda t: t.rlike(r"[\p{L}\p{Nd}]"))
 
 

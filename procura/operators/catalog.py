@@ -20,8 +20,8 @@ def build_classifier(positions: DataFrame, categories: DataFrame) -> DataFrame:
     """Full outer join of product positions to categories on the id in the parent reference.
 
     Positions without a category and categories without a position are kept.
-    A full outer join cannot broadcast, so both sides shuffle on the id;
-    both are reference data written once.
+    Positions that name no parent can't match, so they are added after the join
+    instead of meeting in one of its partitions.
     """
     pos = positions.select(
         F.col("global_id").alias("spgz_code"),
@@ -33,7 +33,10 @@ def build_classifier(positions: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("kpgzname").alias("kpgz_name"),
         F.col("global_id").alias("kpgz_global_id"),
     )
-    return pos.join(cat, pos.parent_id == cat.kpgz_global_id, "full").select(
+    named = pos.where(F.col("parent_id").isNotNull())
+    joined = named.join(cat, named.parent_id == cat.kpgz_global_id, "full").drop("parent_id")
+    alone = pos.where(F.col("parent_id").isNull()).drop("parent_id")
+    return joined.unionByName(alone, allowMissingColumns=True).select(
         "kpgz_code", "kpgz_name", "spgz_code", "spgz_name", "kpgz_global_id"
     )
 

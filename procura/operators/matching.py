@@ -70,6 +70,7 @@ def _match_columns(match: DataFrame, id_name: str) -> DataFrame:
 
 
 MATCH_COLUMNS = ["contract_id_match_1", "lot_number_match_1", "contract_id_match_2", "lot_number_match_2"]
+REGISTER_COLUMNS = ["id", "account_number", "report_date", "item_name", "quantity", "price", "total_price"]
 
 
 def enrich_ledger_with_matches(ledger: DataFrame, match: DataFrame) -> DataFrame:
@@ -107,6 +108,5 @@ def enrich_assets_with_matches(register: DataFrame, match: DataFrame) -> DataFra
     """Register lines with their first and second contract match; every register column kept."""
     m = _match_columns(match, "balances_id")
     joined = register.join(m, register.id == m._line_id, "left")
-    head = ["id", "account_number", "report_date", "item_name", "quantity", "price", "total_price"]
-    rest = [c for c in register.columns if c not in head]
-    return joined.select(*MATCH_COLUMNS, *head, *rest)
+    rest = [c for c in register.columns if c not in REGISTER_COLUMNS]
+    return joined.select(*MATCH_COLUMNS, *REGISTER_COLUMNS, *rest)

@@ -31,7 +31,7 @@ def uniqueness(df: DataFrame, key: list[str], name: str) -> DataFrame:
     """
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return per_row.agg(
-        F.sum("_copies").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(F.struct(*key)).alias("distinct_keys"),
     ).select(F.lit(name).alias("table_name"), "rows", "distinct_rows", "distinct_keys")
@@ -68,7 +68,7 @@ def classifier_profile(classifier: DataFrame) -> DataFrame:
     """Rows, distinct rows, distinct positions and categories, and unpaired rows of the classifier."""
     per_row = classifier.groupBy(*classifier.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return per_row.agg(
-        F.sum("_copies").cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct("spgz_code").alias("distinct_spgz_code"),
         F.count_distinct("kpgz_code").alias("distinct_kpgz_code"),
@@ -88,9 +88,19 @@ def match_report(runs: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def unmatched_lines(match: DataFrame, id_col: str, name_col: str) -> DataFrame:
-    """The lines a match run could not match, with their ids and item names."""
-    return match.where(~F.col("matched")).select(id_col, name_col)
+def unmatched_lines(lines: DataFrame, match: DataFrame, id_col: str, run: str, quantity: str, amount: str) -> DataFrame:
+    """Lines that a match run left without a contract, with their holder and value."""
+    open_lines = match.where(~F.col("matched")).select(F.col(id_col).alias("line_id"))
+    return open_lines.join(lines, F.col("line_id") == lines.id).select(
+        F.lit(run).alias("run"),
+        "line_id",
+        "account_number",
+        "report_date",
+        "responsible_person",
+        "item_name",
+        F.col(quantity).cast("decimal(15,2)").alias("quantity"),
+        F.col(amount).cast("decimal(21,2)").alias("amount"),
+    )
 
 
 def load_report(stages: dict[str, DataFrame], key: list[str]) -> DataFrame:

@@ -30,7 +30,7 @@ def enrich_ledger_with_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 def enrich_assets_with_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     register = table_jobs.build_asset_register(spark, base_dir)
     match = M.match_assets_to_contracts(register, contracts_table(spark, base_dir))
-    return M.enrich_assets_with_matches(register, match)
+    return M.enrich_assets_with_matches(register, match).select(*M.MATCH_COLUMNS, *M.REGISTER_COLUMNS)
 
 
 def match_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,6 +42,17 @@ def match_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def unmatched_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ledger and register line without a contract, for correction by hand."""
+    ledger, register = table_jobs.build_financial_ledger(spark, base_dir), table_jobs.build_asset_register(spark, base_dir)
+    contracts = contracts_table(spark, base_dir)
+    financial = M.match_ledger_to_contracts(ledger, contracts)
+    balances = M.match_assets_to_contracts(register, contracts)
+    return Q.unmatched_lines(
+        ledger, financial, "financial_id", "financial", "saldo_end_debit_quantity", "saldo_end_debit_price"
+    ).unionByName(Q.unmatched_lines(register, balances, "balances_id", "balances", "quantity", "total_price"))
+
+
 def financial_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
     return FIN.financial_quarters(enrich_ledger_with_matches(spark, base_dir), contracts_table(spark, base_dir))
 

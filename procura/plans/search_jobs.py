@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from procura.functions.text import stem_word, word_tokens
 from procura.operators import search as S
 from procura.plans import contract_jobs, ledger_jobs, table_jobs
+from procura.session import materialize
 from procura.sources.tables import read_ledgers, read_table
 
 
@@ -35,15 +36,10 @@ def tokenize_postings(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("global_id", "term")
         .agg(F.count(F.lit(1)).cast("int").alias("tf"), F.max("doc_len").alias("doc_len"))
     )
-    by_term = Window.partitionBy("term")
-    return per_term.select(
-        "global_id",
-        "term",
-        "tf",
-        "doc_len",
-        F.count(F.lit(1)).over(by_term).alias("df"),
-        n_docs.alias("n_docs"),
-        avgdl.alias("avgdl"),
+    stored = materialize(per_term, "position-postings")
+    doc_freq = stored.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return stored.join(doc_freq, "term").select(
+        "global_id", "term", "tf", "doc_len", "df", n_docs.alias("n_docs"), avgdl.alias("avgdl")
     )
 
 
