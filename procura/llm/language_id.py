@@ -35,7 +35,13 @@ def learn_languages(labelled: DataFrame, samples: LanguageSamples = LanguageSamp
     The driver receives the bounded samples alone.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    short = known.select("lang", F.substring("text", 1, samples.text_chars).alias("text"))
+    # Thin out frequent languages by hash first, so that choosing the lowest hashes orders few rows.
+    shares = {row["lang"]: min(1.0, 3 * samples.texts / row["count"]) for row in known.groupBy("lang").count().collect()}
+    if not shares:
+        return {}
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
+    thin = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    short = thin.select("lang", F.substring("text", 1, samples.text_chars).alias("text"))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     chosen = short.withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= samples.texts)
     found: dict[str, list[str]] = {}
