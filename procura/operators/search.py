@@ -4,8 +4,9 @@ There is no search server: a "search" is a join of query terms with the
 postings of the documents, summed per (query, document text) and ranked.
 
 Plan choices for scale:
-- Documents are reduced to their distinct texts with a copy count before
-  analysis, so every text is tokenized and stemmed once and scored once;
+- Queries and documents are reduced to distinct texts under 64-bit keys; only
+  keys and terms are shuffled, and the texts join back to the final hits.
+- Distinct texts carry a copy count and are written once before scoring, so every text is tokenized and stemmed once and scored once;
   corpus statistics (N, df, average length) still count every document.
 - N and the average length are scalar subqueries (computed once, used as
   literals), not a join.
@@ -43,33 +44,30 @@ PRUNE_DEPTH = 32
 BOUND_MARGIN = 1e-8
 
 
-def corpus_texts(docs: DataFrame, text_col: str, stem: bool) -> DataFrame:
-    """Distinct non-null texts of a field with their document count and terms."""
-    return (
-        docs.where(F.col(text_col).isNotNull())
-        .groupBy(F.col(text_col).alias("doc_text"))
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .select("doc_text", "copies", analyzed_terms(F.col("doc_text"), stem).alias("terms"))
-    )
+def text_index(docs: DataFrame, text_col: str, stem: bool) -> tuple[DataFrame, DataFrame]:
+    """Distinct non-null texts of a field and their weighted postings, each written once.
 
+    Texts have a 64-bit key ``_text``, their content, document count and terms;
+    postings refer to them by key.
+    """
+    distinct = docs.where(F.col(text_col).isNotNull()).groupBy(F.col(text_col).alias("doc_text")).agg(F.count(F.lit(1)).alias("copies"))
+    keyed = with_stable_ids(distinct, ["doc_text"], "_text")
+    texts = materialize(keyed.select("_text", "doc_text", "copies", analyzed_terms(F.col("doc_text"), stem).alias("terms")), "texts")
+    return texts, materialize(term_weights(texts), "postings")
 
-def postings(texts: DataFrame) -> DataFrame:
-    """(doc_text, term) with term frequency, document length and copy count.
 
-    ``texts`` is already partitioned by text, so counting terms per text
-    adds no exchange.
-    """
-    exploded = texts.select("doc_text", "copies", F.size("terms").alias("dl"), F.explode("terms").alias("term"))
-    return exploded.groupBy("doc_text", "term").agg(
+def postings(texts: DataFrame) -> DataFrame:
+    """(_text, term) with term frequency, document length and copy count."""
+    exploded = texts.select("_text", "copies", F.size("terms").alias("dl"), F.explode("terms").alias("term"))
+    return exploded.groupBy("_text", "term").agg(
         F.count(F.lit(1)).alias("tf"),
         F.max("dl").alias("dl"),
         F.max("copies").alias("copies"),
     )
 
 
-def term_weights(docs: DataFrame, text_col: str, stem: bool) -> DataFrame:
-    """BM25 weight of every (document text, term): idf * tf * (k1 + 1) / (tf + k1 * norm)."""
-    texts = corpus_texts(docs, text_col, stem)
+def term_weights(texts: DataFrame) -> DataFrame:
+    """BM25 weight of every (text, term): idf * tf * (k1 + 1) / (tf + k1 * norm)."""
     post = postings(texts)
     n_docs = texts.agg(F.sum("copies").cast("double")).scalar()
     avgdl = texts.agg((F.sum(F.col("copies") * F.size("terms")) / F.sum("copies")).cast("double")).scalar()
@@ -77,63 +75,48 @@ def term_weights(docs: DataFrame, text_col: str, stem: bool) -> DataFrame:
     idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = 1 - BM25_B + BM25_B * F.col("dl") / avgdl
     weight = idf * F.col("tf") * (BM25_K1 + 1) / (F.col("tf") + BM25_K1 * norm)
-    return post.join(doc_freq, "term").select("doc_text", "term", weight.alias("weight"))
+    return post.join(doc_freq, "term").select("_text", "term", weight.alias("weight"))
 
 
-def query_terms(queries: DataFrame, stem: bool) -> DataFrame:
-    """(query, term, qtf): each distinct query's terms with their repeat counts."""
-    return (
-        queries.select("query")
-        .where(F.col("query").isNotNull())
-        .distinct()
-        .select("query", F.explode(analyzed_terms(F.col("query"), stem)).alias("term"))
-        .groupBy("query", "term")
-        .agg(F.count(F.lit(1)).alias("qtf"))
-    )
+def query_index(queries: DataFrame, stem: bool) -> tuple[DataFrame, DataFrame]:
+    """Distinct queries with a 64-bit key ``_query``, and their terms with repeat counts, each written once."""
+    distinct = queries.select("query").where(F.col("query").isNotNull()).distinct()
+    asked = materialize(with_stable_ids(distinct, ["query"], "_query"), "queries")
+    terms = asked.select("_query", F.explode(analyzed_terms(F.col("query"), stem)).alias("term"))
+    return asked, materialize(terms.groupBy("_query", "term").agg(F.count(F.lit(1)).alias("qtf")), "query-terms")
 
 
-def text_scores(queries: DataFrame, docs: DataFrame, text_col: str, stem: bool) -> DataFrame:
-    """(query, doc_text, score) for every document text sharing a term with the query (score > 0)."""
-    weights = term_weights(docs, text_col, stem)
-    return _scores(query_terms(queries, stem), weights)
+def _summed(joined: DataFrame) -> DataFrame:
+    score = F.round(F.sum(F.col("qtf") * F.col("weight")), SCORE_DECIMALS)
+    return joined.groupBy("_query", "_text").agg(score.alias("score")).where(F.col("score") > 0)
 
 
-def _scores(q: DataFrame, weights: DataFrame) -> DataFrame:
-    return (
-        q.join(weights, "term")
-        .groupBy("query", "doc_text")
-        .agg(F.round(F.sum(F.col("qtf") * F.col("weight")), SCORE_DECIMALS).alias("score"))
-        .where(F.col("score") > 0)
-    )
+def all_scores(q: DataFrame, weights: DataFrame) -> DataFrame:
+    """(_query, _text, score) of every text that shares a term with the query."""
+    return _summed(q.join(weights, "term"))
 
 
 def _full_scores(q: DataFrame, weights: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Complete scores of chosen (query, doc_text) pairs over all of the query's terms."""
-    return (
-        pairs.join(q, "query")
-        .join(weights, ["doc_text", "term"])
-        .groupBy("query", "doc_text")
-        .agg(F.round(F.sum(F.col("qtf") * F.col("weight")), SCORE_DECIMALS).alias("score"))
-        .where(F.col("score") > 0)
-    )
+    """Complete scores of chosen (_query, _text) pairs over all of the query's terms."""
+    return _summed(pairs.join(q, "_query").join(weights, ["_text", "term"]))
 
 
 def _kth_scores(scores: DataFrame, slots: DataFrame, k: int) -> DataFrame:
-    """(query, theta): score of the k-th best document of each query (copies of a text counted)."""
-    running = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("doc_text")).rowsBetween(
+    """(_query, theta): score of the k-th best document of each query (copies of a text counted)."""
+    running = Window.partitionBy("_query").orderBy(F.col("score").desc(), F.col("_text")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return (
-        scores.join(slots, "doc_text")
+        scores.join(slots, "_text")
         .withColumn("_docs", F.sum("slots").over(running))
         .where(F.col("_docs") >= k)
-        .groupBy("query")
+        .groupBy("_query")
         .agg(F.max("score").alias("theta"))
     )
 
 
-def top_text_scores(queries: DataFrame, docs: DataFrame, text_col: str, stem: bool, k: int, depth: int) -> DataFrame:
-    """Scores of the document texts that can reach each query's top ``k`` documents, without all pairs.
+def pruned_scores(q: DataFrame, weights: DataFrame, texts: DataFrame, k: int, depth: int) -> DataFrame:
+    """Scores of the texts that can reach each query's top ``k`` documents, without all pairs.
 
     Exact MaxScore pruning in two passes:
     1. seed: every term keeps its ``depth`` highest-weighted postings (a
@@ -149,54 +132,41 @@ def top_text_scores(queries: DataFrame, docs: DataFrame, text_col: str, stem: bo
        whose sum plus the non-essential maximum still reaches ``theta`` are
        scored in full. Frequent low-weight terms are therefore never joined
        with all their postings.
-
-    Query terms and postings are read several times, so they are written
-    once as tables in the session's checkpoint folder (shared storage,
-    lineage cut, nothing recomputed if an executor is lost).
     """
-    q, weights = field_index(queries, docs, text_col, stem)
-    return pruned_text_scores(q, weights, docs, text_col, k, depth)
-
-
-def field_index(queries: DataFrame, docs: DataFrame, text_col: str, stem: bool) -> tuple[DataFrame, DataFrame]:
-    """Query terms and document postings of one field, each written once to the checkpoint folder."""
-    q = materialize(query_terms(queries, stem), "query-terms")
-    weights = materialize(term_weights(docs, text_col, stem), "postings")
-    return q, weights
-
-
-def pruned_text_scores(q: DataFrame, weights: DataFrame, docs: DataFrame, text_col: str, k: int, depth: int) -> DataFrame:
-    """The two MaxScore passes of :func:`top_text_scores` over a prepared field index."""
-    slots = corpus_texts(docs, text_col, stem=False).select(
-        "doc_text", F.least(F.col("copies"), F.lit(k)).alias("slots")
-    )
-    by_weight = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col("doc_text"))
+    slots = texts.select("_text", F.least(F.col("copies"), F.lit(k)).alias("slots"))
+    by_weight = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col("_text"))
     kept = weights.withColumn("_r", F.row_number().over(by_weight)).where(F.col("_r") <= depth)
-    seed_pairs = q.join(kept.select("term", "doc_text"), "term").select("query", "doc_text").distinct()
+    seed_pairs = q.join(kept.select("term", "_text"), "term").select("_query", "_text").distinct()
     theta = _kth_scores(_full_scores(q, weights, seed_pairs), slots, k)
     max_weight = weights.groupBy("term").agg(F.max("weight").alias("max_weight"))
-    by_bound = Window.partitionBy("query").orderBy(F.col("max_weight"), F.col("term")).rowsBetween(
+    by_bound = Window.partitionBy("_query").orderBy(F.col("max_weight"), F.col("term")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     bounded = (
         q.join(max_weight, "term")
-        .join(theta, "query", "left")
+        .join(theta, "_query", "left")
         .withColumn("_below", F.sum(F.col("qtf") * F.col("max_weight")).over(by_bound))
     )
     is_essential = F.col("theta").isNull() | (F.col("_below") >= F.col("theta") - BOUND_MARGIN)
-    essential = bounded.where(is_essential).select("query", "term", "qtf")
-    rest_bound = bounded.groupBy("query").agg(
+    essential = bounded.where(is_essential).select("_query", "term", "qtf")
+    rest_bound = bounded.groupBy("_query").agg(
         F.coalesce(F.sum(F.when(~is_essential, F.col("qtf") * F.col("max_weight"))), F.lit(0.0)).alias("rest_max"),
         F.max("theta").alias("theta"),
     )
     partial = (
         essential.join(weights, "term")
-        .groupBy("query", "doc_text")
+        .groupBy("_query", "_text")
         .agg(F.sum(F.col("qtf") * F.col("weight")).alias("partial"))
-        .join(rest_bound, "query")
+        .join(rest_bound, "_query")
         .where(F.col("theta").isNull() | (F.col("partial") + F.col("rest_max") >= F.col("theta") - BOUND_MARGIN))
     )
-    return _full_scores(q, weights, partial.select("query", "doc_text"))
+    return _full_scores(q, weights, partial.select("_query", "_text"))
+
+
+def best_texts(scores: DataFrame, k: int) -> DataFrame:
+    """Texts with fewer than ``k`` better ones; no other text can hold one of the ``k`` best documents."""
+    by_score = Window.partitionBy("_query").orderBy(F.col("score").desc())
+    return scores.withColumn("_place", F.rank().over(by_score)).where(F.col("_place") <= k).drop("_place")
 
 
 def _order(cols: list[str], nulls_last: bool) -> list[Column]:
@@ -227,17 +197,18 @@ def top_k(
         .where(F.col("_in_text") <= k)
         .drop("_in_text")
     )
-    if exhaustive:
-        scores = text_scores(queries, docs, text_col, stem)
-    else:
-        scores = top_text_scores(queries, docs, text_col, stem, k, depth=max(PRUNE_DEPTH, 4 * k))
-    hits = scores.join(first_docs, scores.doc_text == first_docs[text_col]).drop("doc_text")
-    return rank_hits(hits, k, order_cols, nulls_last).select("query", "rank", *doc_cols, "score")
+    asked, terms = query_index(queries, stem)
+    texts, weights = text_index(docs, text_col, stem)
+    scores = all_scores(terms, weights) if exhaustive else pruned_scores(terms, weights, texts, k, max(PRUNE_DEPTH, 4 * k))
+    named = best_texts(scores, k).join(texts.select("_text", "doc_text"), "_text")
+    hits = named.join(first_docs, named.doc_text == first_docs[text_col]).drop("doc_text", "_text")
+    ranked = rank_hits(hits, k, order_cols, nulls_last)
+    return ranked.join(asked, "_query").select("query", "rank", *doc_cols, "score")
 
 
 def rank_hits(hits: DataFrame, k: int, order_cols: list[str], nulls_last: bool = True) -> DataFrame:
     """Keep each query's ``k`` best hits by score, then the tie columns; adds ``rank``."""
-    per_query = Window.partitionBy("query").orderBy(F.col("score").desc(), *_order(order_cols, nulls_last))
+    per_query = Window.partitionBy("_query").orderBy(F.col("score").desc(), *_order(order_cols, nulls_last))
     return hits.withColumn("rank", F.row_number().over(per_query)).where(F.col("rank") <= k)
 
 
@@ -262,38 +233,30 @@ def top_k_fields(
     doc_cols = docs.columns
     order = order_cols + ["_doc"]
     keyed = materialize(with_stable_ids(docs, doc_cols, "_doc"), "field-docs")
-    q_terms = materialize(query_terms(queries, stem), "query-terms")
-    index = {field: (q_terms, materialize(term_weights(keyed, field, stem), "postings")) for field in boosts}
-    if exhaustive:
-        candidates = None
-    else:
-        depth = max(PRUNE_DEPTH, 4 * k)
-        per_field = []
-        for field in boosts:
-            q, weights = index[field]
-            scores = pruned_text_scores(q, weights, keyed, field, k, depth)
-            per_text = Window.partitionBy(field).orderBy(*_order(order, nulls_last))
-            first_docs = (
-                keyed.where(F.col(field).isNotNull())
-                .withColumn("_in_text", F.row_number().over(per_text))
-                .where(F.col("_in_text") <= k)
-                .select("_doc", field, *order_cols)
-            )
-            hits = scores.join(first_docs, scores.doc_text == first_docs[field])
-            per_field.append(rank_hits(hits, k, order, nulls_last).select("query", "_doc"))
-        candidates = reduce(lambda a, b: a.unionByName(b), per_field).distinct()
+    asked, terms = query_index(queries, stem)
+    candidates, index = [], {}
+    for field in boosts:
+        texts, weights = text_index(keyed, field, stem)
+        named = texts.select("_text", "doc_text")
+        placed = keyed.join(named, keyed[field] == named.doc_text).select("_doc", "_text", *order_cols)
+        index[field] = placed.select("_doc", "_text"), weights
+        if not exhaustive:
+            per_text = Window.partitionBy("_text").orderBy(*_order(order, nulls_last))
+            first_docs = placed.withColumn("_in_text", F.row_number().over(per_text)).where(F.col("_in_text") <= k)
+            scores = pruned_scores(terms, weights, texts, k, max(PRUNE_DEPTH, 4 * k))
+            hits = best_texts(scores, k).join(first_docs, "_text")
+            candidates.append(rank_hits(hits, k, order, nulls_last).select("_query", "_doc"))
+    chosen = None if exhaustive else reduce(lambda a, b: a.unionByName(b), candidates).distinct()
     parts = []
     for field, boost in boosts.items():
-        q, weights = index[field]
-        texts = keyed.select("_doc", F.col(field).alias("doc_text")).where(F.col("doc_text").isNotNull())
-        if candidates is None:
-            scores = _scores(q, weights)
-            scored = scores.join(texts, "doc_text")
+        placed, weights = index[field]
+        if exhaustive:
+            scored = all_scores(terms, weights).join(placed, "_text")
         else:
-            pairs = candidates.join(texts, "_doc")
-            scores = _full_scores(q, weights, pairs.select("query", "doc_text").distinct())
-            scored = pairs.join(scores, ["query", "doc_text"])
-        parts.append(scored.select("query", "_doc", (F.col("score") * boost).alias("score")))
-    best = reduce(lambda a, b: a.unionByName(b), parts).groupBy("query", "_doc").agg(F.max("score").alias("score"))
-    hits = best.join(keyed, "_doc")
-    return rank_hits(hits, k, order, nulls_last).select("query", "rank", *doc_cols, "score")
+            pairs = chosen.join(placed, "_doc")
+            scores = _full_scores(terms, weights, pairs.select("_query", "_text").distinct())
+            scored = pairs.join(scores, ["_query", "_text"])
+        parts.append(scored.select("_query", "_doc", (F.col("score") * boost).alias("score")))
+    best = reduce(lambda a, b: a.unionByName(b), parts).groupBy("_query", "_doc").agg(F.max("score").alias("score"))
+    ranked = rank_hits(best.join(keyed, "_doc"), k, order, nulls_last)
+    return ranked.join(asked, "_query").select("query", "rank", *doc_cols, "score")
