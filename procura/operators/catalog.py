@@ -91,6 +91,32 @@ def offer_contract_coverage(offers: DataFrame, contracts: DataFrame) -> DataFram
     ).select("total", "matched", (F.col("total") - F.col("matched")).alias("unmatched"))
 
 
+def product_name_audit(contracts: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each spelling of a product name in the contracts beside the official name of its code.
+
+    The verdict tells spellings that differ in case and white space only from
+    other names. ``spellings`` counts the names used with a code.
+    """
+
+    def plain(name: str) -> F.Column:
+        return F.trim(F.regexp_replace(F.lower(name), r"(?U)\s+", " "))
+
+    names = contracts.groupBy("spgz_code", "spgz_name").agg(
+        F.count(F.lit(1)).alias("lots"), F.coalesce(F.sum("contract_price"), F.lit(0)).cast("decimal(25,2)").alias("total_price")
+    )
+    official = positions.groupBy(F.col("global_id").alias("spgz_code")).agg(F.max("spgzname").alias("official_name"))
+    used = names.where(F.col("spgz_code").isNotNull()).groupBy("spgz_code").agg(F.count("spgz_name").alias("spellings"))
+    verdict = (
+        F.when(F.col("spgz_name").isNull() | F.col("official_name").isNull(), "unknown")
+        .when(F.col("spgz_name") == F.col("official_name"), "same")
+        .when(plain("spgz_name") == plain("official_name"), "spelling")
+        .otherwise("different")
+    )
+    return names.join(official, "spgz_code", "left").join(used, "spgz_code", "left").select(
+        "spgz_code", "spgz_name", "official_name", verdict.alias("verdict"), "spellings", "lots", "total_price"
+    )
+
+
 def contract_offer_rollup(facts: DataFrame, offers: DataFrame) -> DataFrame:
     """Contract statistics averaged per (offer name, offer category, product).
 

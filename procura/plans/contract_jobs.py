@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from procura.operators import catalog as K
 from procura.operators import contracts as C
 from procura.operators import forecast as FC
+from procura.operators import planning as P
 from procura.operators.series import contract_series
 from procura.sources.tables import read_table
 
@@ -97,3 +101,20 @@ def product_contract_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_spend_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.category_spend_by_year(contracts_table(spark, base_dir))
+
+
+def category_purchase_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The year's forecast contracts of all products as a plan per category and month."""
+    return P.category_purchase_plan(
+        forecast_contracts_year(spark, base_dir), last_contract_lots(spark, base_dir), contracts_table(spark, base_dir)
+    )
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str, as_of: _dt.date = _dt.date(2022, 1, 1)) -> DataFrame:
+    """Forecast of the last full year from the contracts before it, beside actual spend."""
+    return P.forecast_backtest(contracts_table(spark, base_dir), as_of)
+
+
+def product_name_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product names of the contracts that differ from the official classifier."""
+    return K.product_name_audit(contracts_table(spark, base_dir), read_table(spark, base_dir, "positions"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from procura.operators import financial as FIN
 from procura.operators import matching as M
 from procura.operators import quality as Q
+from procura.operators.holdings import contract_lot_holdings as _lot_holdings
 from procura.plans import table_jobs
 from procura.plans.contract_jobs import contracts_table
 
@@ -53,6 +54,13 @@ def unmatched_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     ).unionByName(Q.unmatched_lines(register, balances, "balances_id", "balances", "quantity", "total_price"))
 
 
+def contract_lot_holdings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock and asset values per contract lot and report date."""
+    return _lot_holdings(
+        enrich_ledger_with_matches(spark, base_dir), enrich_assets_with_matches(spark, base_dir), contracts_table(spark, base_dir)
+    )
+
+
 def financial_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
     return FIN.financial_quarters(enrich_ledger_with_matches(spark, base_dir), contracts_table(spark, base_dir))
 
