@@ -222,16 +222,18 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     content = texts.mapInPandas(pack, "set_id long, shingles binary").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
     by_size = Window.partitionBy("head").orderBy("n", "set_id")
     placed = members.join(sets, "set_id").withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK).cast("int"))
+    placed = placed.withColumn("listed", F.count(F.lit(1)).over(Window.partitionBy("head")))
     packed = placed.join(content, "set_id").groupBy("head", "block")
-    blocks = materialize(packed.agg(F.min("n").alias("least"), F.max("n").alias("most"), F.collect_list(F.struct("set_id", "shingles")).alias("sets")), "shingle-blocks")
+    blocks = materialize(packed.agg(F.first("listed").alias("listed"), F.min("n").alias("least"), F.max("n").alias("most"), F.collect_list(F.struct("set_id", "shingles")).alias("sets")), "shingle-blocks")
 
     # A block is compared with itself where it lies; only lists of several blocks are joined.
     alone = blocks.select(F.col("sets").alias("a_sets"), F.array().cast(blocks.schema["sets"].dataType).alias("b_sets"))
-    left, right = blocks.select("head", "block", "most").alias("l"), blocks.where("block > 0").select("head", "block", "least").alias("r")
+    long_lists = blocks.where(F.col("listed") > BLOCK)
+    left, right = long_lists.select("head", "block", "most").alias("l"), long_lists.where("block > 0").select("head", "block", "least").alias("r")
     close = (F.col("l.head") == F.col("r.head")) & (F.col("l.block") < F.col("r.block")) & (100 * F.col("l.most") >= percent * F.col("r.least"))
     pairs = left.join(right, close).select("l.head", F.col("l.block").alias("a"), F.col("r.block").alias("b"))
-    several = pairs.join(blocks.select("head", F.col("block").alias("a"), F.col("sets").alias("a_sets")), ["head", "a"])
-    several = several.join(blocks.select("head", F.col("block").alias("b"), F.col("sets").alias("b_sets")), ["head", "b"])
+    several = pairs.join(long_lists.select("head", F.col("block").alias("a"), F.col("sets").alias("a_sets")), ["head", "a"])
+    several = several.join(long_lists.select("head", F.col("block").alias("b"), F.col("sets").alias("b_sets")), ["head", "b"])
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
