@@ -46,7 +46,8 @@ def contract_document(rows: DataFrame) -> DataFrame:
 
     Each lot entry carries its delivery schedule (start, end, year), start
     price and the product enumeration (position code, category code and
-    name, supplier selection type). Fields without data are ''.
+    name, supplier selection type). Fields that the buyer fills in later
+    (address, units, amounts, customer, type ids) are ''.
     """
     blank = F.lit("")
     lot = F.struct(
@@ -59,9 +60,13 @@ def contract_document(rows: DataFrame) -> DataFrame:
             blank.alias("deliveryConditions"),
             F.col("year").alias("year"),
         ).alias("DeliverySchedule"),
+        F.struct(blank.alias("gar_id"), blank.alias("text")).alias("address"),
         F.col("entity_id").alias("entityId"),
+        blank.alias("id"),
         F.col("lot_number").alias("lotNumber"),
         F.col("nmc").cast("string").alias("nmc"),
+        blank.alias("okei_code"),
+        blank.alias("purchaseAmount"),
         F.array(
             F.struct(
                 F.col("characteristic_name").alias("characteristicName"),
@@ -72,7 +77,11 @@ def contract_document(rows: DataFrame) -> DataFrame:
                         F.col("kpgz_code").alias("kpgz_code"),
                     )
                 ).alias("characteristicSpgzEnums"),
+                blank.alias("conditionTypeId"),
+                blank.alias("kpgzCharacteristicId"),
+                blank.alias("okei_id"),
                 F.col("select_type").alias("selectType"),
+                blank.alias("typeId"),
             )
         ).alias("spgzCharacteristics"),
     )
@@ -83,6 +92,7 @@ def contract_document(rows: DataFrame) -> DataFrame:
     doc = F.struct(
         F.col("contract_id").alias("id"),
         F.col("lot_entity").alias("lotEntityId"),
+        blank.alias("CustomerId"),
         F.col("for_spgz_name").alias("spgzName"),
         F.transform("_lots", lambda x: x["lot"]).alias("rows"),
     )

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from procura.operators.contracts import apply_contract_defaults, facts_from_cells, rename_contract_lots
+from procura.operators.contracts import apply_contract_defaults, date_cells, facts_from_cells, rename_contract_lots
 from procura.sources.schemas import CONTRACT_LOTS
-from procura.sources.sinks import committed_tag_path, committed_versions, read_current, replace_table
+from procura.sources.sinks import committed_tag_path, committed_versions, replace_table
 
 
 def contract_lot_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,41 +55,41 @@ def _batch_version(batch_id: int) -> str:
     return f"v=b{batch_id:012d}"
 
 
-def merge_date_cells(cells: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """Add new distinct contract rows to the (product, date) cells: prices summed, ids united."""
-    fresh = (
-        new_rows.where(F.col("contract_date").isNotNull())
-        .groupBy("spgz_name", "contract_date")
-        .agg(
-            F.sum("contract_price").cast("decimal(25,2)").alias("contracts_price"),
-            F.collect_set("contract_id").alias("contract_ids"),
-        )
-    )
-    both = fresh if cells is None else cells.unionByName(fresh)
-    return both.groupBy("spgz_name", "contract_date").agg(
+def _changes(state_dir: str) -> str:
+    return f"{state_dir}/changes"
+
+
+def _merged(state_dir: str) -> str:
+    return f"{state_dir}/merged"
+
+
+def current_date_cells(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(product, date) cells: the last merged table and the changes of later batches, prices summed, ids united."""
+    merged = committed_versions(spark, _merged(state_dir))[-1:]
+    after = merged[0].split("-")[0] if merged else ""
+    later = [v for v in committed_versions(spark, _changes(state_dir)) if v.split("-")[0] > after]
+    paths = [f"{_merged(state_dir)}/{v}" for v in merged] + [f"{_changes(state_dir)}/{v}" for v in later]
+    if not paths:
+        raise FileNotFoundError(f"no complete batch under {state_dir}")
+    return spark.read.parquet(*paths).groupBy("spgz_name", "contract_date").agg(
         F.sum("contracts_price").cast("decimal(25,2)").alias("contracts_price"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("contract_ids")))).alias("contract_ids"),
     )
 
 
-def update_date_facts(new_rows: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Fold one micro-batch of new distinct rows into the stored cells and facts tables.
+def add_date_changes(new_rows: DataFrame, batch_id: int, state_dir: str, merge_every: int) -> None:
+    """Store the cells of one micro-batch of new distinct rows; other cells are not read or written.
 
-    Both tables get a version named after the batch, written only if missing,
-    so a batch replayed after a stop is applied once. A late row for an
-    earlier date changes that date and the previous date's gap, because the
-    facts are recomputed per product from all cells (bounded by the calendar).
+    Every ``merge_every`` batches the changes are merged into one table, so
+    readers never open more than that many of them. Both writes are named after
+    the batch and made only if missing, so a batch replayed after a stop counts
+    once.
     """
-    spark = new_rows.sparkSession
-    cells_path, facts_path = f"{state_dir}/cells", f"{state_dir}/facts"
-    tag = _batch_version(batch_id)
-    if committed_tag_path(spark, cells_path, tag) is None:
-        earlier = [v for v in committed_versions(spark, cells_path) if v < tag]
-        previous = spark.read.parquet(f"{cells_path}/{earlier[-1]}") if earlier else None
-        replace_table(merge_date_cells(previous, new_rows), cells_path, tag=tag)
-    if committed_tag_path(spark, facts_path, tag) is None:
-        cells = spark.read.parquet(committed_tag_path(spark, cells_path, tag))
-        replace_table(facts_from_cells(cells), facts_path, tag=tag)
+    spark, tag = new_rows.sparkSession, _batch_version(batch_id)
+    if committed_tag_path(spark, _changes(state_dir), tag) is None:
+        replace_table(date_cells(new_rows), _changes(state_dir), tag=tag)
+    if (batch_id + 1) % merge_every == 0 and committed_tag_path(spark, _merged(state_dir), tag) is None:
+        replace_table(current_date_cells(spark, state_dir), _merged(state_dir), tag=tag)
 
 
 def start_date_facts_stream(
@@ -99,14 +99,16 @@ def start_date_facts_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    merge_every: int = 50,
 ) -> StreamingQuery:
     """Keep the per-product contract date facts current as contract lots stream in."""
     rows = distinct_new_rows(contract_lot_stream(spark, source_dir, max_files_per_trigger))
-    writer = rows.writeStream.foreachBatch(lambda df, batch_id: update_date_facts(df, batch_id, state_dir))
+    writer = rows.writeStream.foreachBatch(lambda df, batch_id: add_date_changes(df, batch_id, state_dir, merge_every))
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_date_facts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_current(spark, f"{state_dir}/facts")
+    """Date facts of everything received; a late row also changes the gap of the date before it."""
+    return facts_from_cells(current_date_cells(spark, state_dir))

@@ -70,6 +70,53 @@ def test_date_facts_stream_handles_late_rows(spark):
     assert a[dt.date(2022, 5, 1)].contract_ids == ["1", "5"]
 
 
+def test_date_facts_batches_write_only_their_own_products(spark):
+    root = tempfile.mkdtemp(prefix="facts-")
+    single = [_lot("b", 7, 1, dt.date(2022, 3, 3), 4)]
+    for batch in [*BATCHES, single]:
+        spark.createDataFrame(batch, CONTRACT_LOTS).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        start_date_facts_stream(spark, f"{root}/landing", f"{root}/state", f"{root}/ckpt", merge_every=3).awaitTermination()
+    changes, merged = committed_versions(spark, f"{root}/state/changes"), committed_versions(spark, f"{root}/state/merged")
+    assert len(changes) == 4 and len(merged) == 1
+    last = spark.read.parquet(f"{root}/state/changes/{changes[-1]}").collect()
+    assert [(r.spgz_name, r.contract_ids) for r in last] == [("b", ["7"])]
+    everything = _all_rows(spark).unionByName(spark.createDataFrame(single, CONTRACT_LOTS))
+    want = C.contract_date_facts(C.distinct_contract_rows(everything))
+    assert sorted(map(tuple, current_date_facts(spark, f"{root}/state").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_contract_document_in_full(spark):
+    # Made-up lots of one draft contract.
+    rows = [
+        ("бумага", "77", n, dt.date(2023, 2, 1), dt.date(2023, 2, 4), "2023", Decimal(price), name, "11", "01.02", "Бумага", "Аукцион", entity)
+        for n, price, name, entity in [(2, "5.50", "картон", ""), (1, "10.00", "бумага", "E1")]
+    ]
+    frame = spark.createDataFrame(
+        rows,
+        "for_spgz_name string, contract_id string, lot_number int, start_date date, end_date date, year string, nmc decimal(15,2), "
+        "characteristic_name string, spgz_code string, kpgz_code string, kpgz_name string, select_type string, entity_id string",
+    )
+
+    def lot(number, price, name, entity):
+        return {
+            "DeliverySchedule": {"dates": {"end_date": "2023-02-04", "start_date": "2023-02-01"}, "deliveryAmount": "", "deliveryConditions": "", "year": "2023"},
+            "address": {"gar_id": "", "text": ""},
+            "entityId": entity, "id": "", "lotNumber": number, "nmc": price, "okei_code": "", "purchaseAmount": "",
+            "spgzCharacteristics": [{
+                "characteristicName": name,
+                "characteristicSpgzEnums": [{"spgz_code": "11", "kpgz_name": "Бумага", "kpgz_code": "01.02"}],
+                "conditionTypeId": "", "kpgzCharacteristicId": "", "okei_id": "", "selectType": "Аукцион", "typeId": "",
+            }],
+        }
+
+    got = D.contract_document(frame).collect()
+    assert [(r.spgz_name, r.contract_id, r.lots) for r in got] == [("бумага", "77", 2)]
+    assert json.loads(got[0].document) == {
+        "id": "77", "lotEntityId": "E1", "CustomerId": "", "spgzName": "бумага",
+        "rows": [lot(1, "10.00", "бумага", "E1"), lot(2, "5.50", "картон", "")],
+    }
+
+
 def test_versioned_tables_never_expose_partial_writes(spark):
     root = tempfile.mkdtemp(prefix="tables-")
     first = spark.range(3)
