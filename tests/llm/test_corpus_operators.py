@@ -186,6 +186,17 @@ def test_repeated_runs_equal_brute_force(spark):
     assert {r["doc_id"]: r["text"] for r in found} == want
 
 
+@pytest.mark.parametrize("empty", [True, False])
+def test_scores_and_token_counts_take_odd_and_empty_tables(spark, empty):
+    docs = odd_documents(spark).where(F.lit(not empty))
+    found = [
+        lm_scoring.score_documents(docs, lm_scoring.learn_models(docs, docs.where("doc_id = 5"))),
+        token_counts.count_tokens(docs, default_tokenizer("piece_bpe_32k.model")),
+        byte_bpe.round_trip_digests(docs, default_tokenizer("byte_bpe_50k.tiktoken")),
+    ]
+    assert [len(f.collect()) for f in found] == [0 if empty else len(ODD) + 2] * 3
+
+
 @pytest.mark.parametrize("empty", [True, False])
 def test_pipeline_stages_take_odd_and_empty_tables(spark, tmp_path, empty):
     import corpus_pipeline
