@@ -103,7 +103,8 @@ def learn_models(docs: DataFrame, target: DataFrame) -> BigramModels:
 
     Without target documents both models are equal but for smoothing.
     """
-    chosen = target.select("doc_id").distinct().withColumn("_target", F.lit(True))
+    # Target ids grow with the corpus, so they are never broadcast; the hash join spares sorting the texts.
+    chosen = target.select("doc_id").distinct().withColumn("_target", F.lit(True)).hint("shuffle_hash")
     joined = docs.select("doc_id", "text").join(chosen, "doc_id", "left").where("text IS NOT NULL")
     flagged = materialize(joined.select("text", F.coalesce("_target", F.lit(False)).alias("is_target")), "target-texts")
 
