@@ -5,27 +5,30 @@ corpus: the target model over the texts marked as target, the background model
 over all. A text's score is the mean difference of the two losses per token;
 the lower, the more it is like the target.
 
-The vocabulary has the words with at least one in 2**17 of all tokens, the
-models the bigrams with at least one in 2**20, so there can be no more than
-2**17 and 2**20 of them however large the corpus is, and every task can hold
-the models. Rarer words share one symbol; rarer bigrams fall back on words.
+Words and bigrams that occur ``LEAST`` times are in the models, however large
+the corpus is; rarer words share one symbol and rarer bigrams fall back on
+words. A text's loss is a sum over its words and bigrams, so the models are a
+table of terms with their shares of the loss. Every task holds the terms that
+make up at least one in ``COMMON`` of all tokens, of which there can only be so
+many; a text's other terms are joined to the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.session import materialize
 
-RAREST_WORD = 2**17
-RAREST_BIGRAM = 2**20
+LEAST = 3
+COMMON = 2**20
 DISCOUNT = 0.5
 # Tokens a task counts before it hands on what it has.
 FLUSH = 4_000_000
@@ -37,19 +40,46 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def _counts(flagged: DataFrame, keys) -> DataFrame:
-    """(key, target, total) over all texts; ``keys`` makes a text's keys."""
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of bigrams: the first hash rotated by one bit, xor the second."""
+    bits = first.view(np.uint64)
+    return ((bits << np.uint64(1)) | (bits >> np.uint64(63))).view(np.int64) ^ second
+
+
+def _pair_key(first: Column, second: Column) -> Column:
+    """``pair_keys`` of columns."""
+    return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(second)
+
+
+def _word_counts(hashes: np.ndarray, flags: np.ndarray) -> pd.DataFrame:
+    found, at, total = np.unique(hashes, return_inverse=True, return_counts=True)
+    return pd.DataFrame({"key": found, "target": np.bincount(at, flags, len(found)).astype(np.int64), "total": total})
+
+
+def _pair_counts(hashes: np.ndarray, flags: np.ndarray, inner: np.ndarray) -> pd.DataFrame:
+    first, second = hashes[:-1][inner], hashes[1:][inner]
+    counted = _word_counts(pair_keys(first, second), flags[1:][inner])
+    _, at = np.unique(pair_keys(first, second), return_index=True)
+    # In the order of first words, which compresses better.
+    return counted.assign(first=first[at], second=second[at]).drop(columns="key").sort_values("first")
+
+
+def _counts(flagged: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` (key of words, or first and second of bigrams), target and total over all texts."""
 
     def summed(held: list[np.ndarray], flags: list[bool]) -> pd.DataFrame:
-        target = np.repeat(np.array(flags, np.int64), list(map(len, held)))
-        found, at, total = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
-        return pd.DataFrame({"key": found, "target": np.bincount(at, target, len(found)).astype(np.int64), "total": total})
+        sizes = list(map(len, held))
+        hashes, target = np.concatenate(held), np.repeat(np.array(flags, np.int64), sizes)
+        if len(keys) == 1:
+            return _word_counts(hashes, target)
+        text = np.repeat(np.arange(len(held)), sizes)
+        return _pair_counts(hashes, target, text[1:] == text[:-1])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, flags, size = [], [], 0
         for batch in batches:
             for text, flag in zip(batch["text"], batch["is_target"], strict=True):
-                held.append(keys(text))
+                held.append(word_hashes(text))
                 flags.append(flag)
                 size += len(held[-1])
                 if size > FLUSH:
@@ -58,47 +88,22 @@ def _counts(flagged: DataFrame, keys) -> DataFrame:
         if size:
             yield summed(held, flags)
 
-    parts = flagged.mapInPandas(count, "key long, target long, total long")
-    return parts.groupBy("key").agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
+    parts = flagged.mapInPandas(count, ", ".join(f"{c} long" for c in [*keys, "target", "total"]))
+    return parts.groupBy(*keys).agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
 
 
 @dataclass
 class BigramModels:
-    """``words`` (sorted hashes) and ``pairs`` (sorted codes of two word numbers) with, for the
-    target and the background, word probabilities, discounted pair probabilities and the
-    share that each word leaves to the fallback."""
+    """``terms`` (key, total, target_loss, background_loss) of words, last words and bigrams, and what
+    each token of a text loses besides them under both models; ``common`` is the total from which
+    tasks hold a term."""
 
-    words: np.ndarray
-    pairs: np.ndarray
-    word_p: np.ndarray
-    pair_p: np.ndarray
-    fallback: np.ndarray
+    terms: DataFrame
+    token_loss: tuple[float, float]
+    common: float
 
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        """Word numbers; words outside the vocabulary share the last."""
-        return numbered(self.words, hashes)
 
-    def losses(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Loss per token under both models; ``starts`` are the first tokens of texts."""
-        word = self.number(hashes)
-        before = np.roll(word, 1)
-        at = np.minimum(np.searchsorted(self.pairs, pair_codes(before, word, len(self.words))), max(0, len(self.pairs) - 1))
-        known = self.pairs[at] == pair_codes(before, word, len(self.words)) if len(self.pairs) else np.zeros(len(word), bool)
-        p = self.fallback[:, before] * self.word_p[:, word] + np.where(known, self.pair_p[:, at] if len(self.pairs) else 0, 0)
-        p[:, starts] = self.word_p[:, word[starts]]
-        return -np.log(p)
-
-
-def numbered(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = np.searchsorted(words, hashes)
-    return np.where(words[np.minimum(at, len(words) - 1)] == hashes, at, len(words)) if len(words) else at
-
-
-def pair_codes(first: np.ndarray, second: np.ndarray, vocabulary: int) -> np.ndarray:
-    return first.astype(np.int64) * (vocabulary + 1) + second
-
-
-def learn_models(docs: DataFrame, target: DataFrame) -> BigramModels:
+def learn_models(docs: DataFrame, target: DataFrame, common: int = COMMON) -> BigramModels:
     """Count both models over all of ``docs``; ``target`` has the doc_id of the target texts.
 
     Without target documents both models are equal but for smoothing.
@@ -108,26 +113,50 @@ def learn_models(docs: DataFrame, target: DataFrame) -> BigramModels:
     joined = docs.select("doc_id", "text").join(chosen, "doc_id", "left").where("text IS NOT NULL")
     flagged = materialize(joined.select("text", F.coalesce("_target", F.lit(False)).alias("is_target")), "target-texts")
 
-    counted = materialize(_counts(flagged, word_hashes), "word-counts")
-    sums = counted.agg(F.sum("target"), F.sum("total")).first()
-    n = np.array([sums[0] or 0, sums[1] or 0], np.float64)
-    kept = counted.where(F.col("total") >= n[1] / RAREST_WORD).toPandas().sort_values("key")
-    words = kept["key"].to_numpy(np.int64)
-    count = np.stack([kept["target"].to_numpy(np.float64), kept["total"].to_numpy(np.float64)])
-    count = np.column_stack([count, n - count.sum(1)])
-
-    def pairs_of(text: str) -> np.ndarray:
-        word = numbered(words, word_hashes(text))
-        return pair_codes(word[:-1], word[1:], len(words))
-
-    pairs = _counts(flagged, pairs_of).where(F.col("total") >= n[1] / RAREST_BIGRAM).toPandas().sort_values("key")
-    codes = pairs["key"].to_numpy(np.int64)
-    first = codes // (len(words) + 1)
-    seen = np.maximum(0, np.stack([pairs["target"].to_numpy(np.float64), pairs["total"].to_numpy(np.float64)]) - DISCOUNT)
-    pair_p = seen / np.maximum(1, count)[:, first]
-    fallback = 1 - np.stack([np.bincount(first, p, len(words) + 1) for p in pair_p])
-    word_p = (count + DISCOUNT) / (n[:, None] + DISCOUNT * count.shape[1])
-    return BigramModels(words, codes, word_p, pair_p, np.maximum(fallback, 1e-6))
+    counted = materialize(_counts(flagged, ["key"]), "word-counts")
+    kept = F.col("total") >= LEAST
+    sums = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("target", "total")], *[F.coalesce(F.sum(F.when(kept, F.col(c))), F.lit(0)) for c in ("target", "total")], F.count_if(kept)).first()
+    tokens, rare, symbols = sums[:2], (sums[0] - sums[2], sums[1] - sums[3]), sums[4] + 1
+    pairs = materialize(_counts(flagged, ["first", "second"]).where(kept), "bigram-counts")
+
+    def word_p(count: Column | float, model: int):
+        return (count + DISCOUNT) / (tokens[model] + DISCOUNT * symbols)
+
+    token_loss = tuple(float(-np.log(word_p(rare[m], m))) if tokens[m] else float(np.log(symbols)) for m in (0, 1))
+    names = ("target", "total")
+    seen = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) for c in names}
+    followed = pairs.groupBy(F.col("first").alias("key")).agg(*[F.sum(seen[c]).alias(f"{c}_seen") for c in names])
+    words = counted.where(kept).join(followed, "key", "left").select(
+        "key",
+        "total",
+        *[F.greatest(F.col(c), F.lit(1)).alias(f"{c}_count") for c in names],
+        *[F.greatest(1 - F.coalesce(f"{c}_seen", F.lit(0.0)) / F.greatest(F.col(c), F.lit(1)), F.lit(1e-6)).alias(f"{c}_fallback") for c in names],
+        *[word_p(F.col(c), m).alias(f"{c}_p") for m, c in enumerate(names)],
+    )
+    words = materialize(words, "word-probabilities")
+    before = words.select(F.col("key").alias("first"), *[(F.col(f"{c}_count") * F.col(f"{c}_fallback")).alias(f"{c}_left") for c in names])
+    after = words.select(F.col("key").alias("second"), *[f"{c}_p" for c in names])
+
+    def term(key: Column, losses: list[Column]) -> list[Column]:
+        return [key.alias("key"), F.col("total"), losses[0].alias("target_loss"), losses[1].alias("background_loss")]
+
+    # Every word counts as one that another follows; the term of the last word takes that back.
+    fallback = [F.log(f"{c}_fallback") for c in names]
+    of_words = words.select(*term(F.col("key"), [-F.log(f"{c}_p") - token_loss[m] - fallback[m] for m, c in enumerate(names)]))
+    of_last = words.select(*term(F.bitwise_not("key"), fallback))
+    gains = [-F.log1p(seen[c] / (F.col(f"{c}_left") * F.col(f"{c}_p"))) for c in names]
+    of_pairs = pairs.join(before, "first").join(after, "second").select(*term(_pair_key(F.col("first"), F.col("second")), gains))
+    return BigramModels(materialize(of_words.union(of_last).union(of_pairs), "loss-terms"), token_loss, tokens[1] / common)
+
+
+def _text_terms(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all terms of some texts, and the number of the text of each."""
+    sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
+    flat, text = np.concatenate(hashes), np.repeat(np.arange(len(hashes)), sizes)
+    inner = text[1:] == text[:-1]
+    filled = np.flatnonzero(sizes)
+    keys = [flat, pair_keys(flat[:-1], flat[1:])[inner], ~flat[np.cumsum(sizes)[filled] - 1]]
+    return np.concatenate(keys), np.concatenate([text, text[1:][inner], filled])
 
 
 def score_documents(docs: DataFrame, models: BigramModels) -> DataFrame:
@@ -135,20 +164,37 @@ def score_documents(docs: DataFrame, models: BigramModels) -> DataFrame:
 
     Texts that are null or have no words have 0 tokens and null losses and score.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double, score double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for k in range(0, len(texts), 500):
-            hashes = [word_hashes(text) for text in texts.iloc[k : k + 500]]
-            sizes = np.fromiter(map(len, hashes), np.int64)
-            means = np.full((2, len(sizes)), np.nan)
-            if sizes.any():
-                starts = np.cumsum(np.append(0, sizes[sizes > 0][:-1]))
-                losses = shared.value.losses(np.concatenate(hashes), starts)
-                means[:, sizes > 0] = np.add.reduceat(losses, starts, axis=1) / sizes[sizes > 0]
-            rows.append(pd.DataFrame({"n_tokens": sizes, "target_loss": means[0], "background_loss": means[1], "score": means[0] - means[1]}))
-        return pd.concat(rows, ignore_index=True) if rows else pd.DataFrame({c: [] for c in ("n_tokens", "target_loss", "background_loss", "score")})
-
-    return docs.select("doc_id", score("text").alias("_s")).select("doc_id", "_s.*")
+    held = models.terms.where(F.col("total") >= models.common).toPandas().sort_values("key")
+    shared = docs.sparkSession.sparkContext.broadcast((held["key"].to_numpy(np.int64), held[["target_loss", "background_loss"]].to_numpy(np.float64).T.copy()))
+    token_loss = models.token_loss
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per text with the sum of its common terms, and one per other term."""
+        known, losses = shared.value
+        for whole in batches:
+            for k in range(0, whole.num_rows, 500):
+                batch = whole.slice(k, 500)
+                hashes = [word_hashes(text) for text in batch.column("text").to_pylist()]
+                sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
+                keys, text = _text_terms(hashes)
+                at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
+                common = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+                sums = [sizes * token_loss[m] + np.bincount(text[common], losses[m][at[common]], len(sizes)) for m in (0, 1)]
+                keys, text = keys[~common], text[~common]
+                order = np.lexsort((keys, text))
+                keys, text = keys[order], text[order]
+                new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))[: len(keys)])
+                row = batch.column("row").to_numpy()
+                own = pa.StructArray.from_arrays([batch.column("doc_id"), pa.array(sizes), *map(pa.array, sums)], ["doc_id", "n_tokens", "target_loss", "background_loss"])
+                # The row number as key spreads the texts' own rows over the tasks of the join.
+                columns = [np.append(row, row[text[new]]), np.append(row, keys[new]), np.append(np.zeros(len(row), np.int64), np.diff(np.append(new, len(keys))))]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.concat_arrays([own, pa.nulls(len(new), own.type)])], ["row", "key", "times", "own"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    found = numbered.mapInArrow(look_up, f"row long, key long, times long, own struct<doc_id: {kind}, n_tokens: long, target_loss: double, background_loss: double>")
+    others = models.terms.where(F.col("total") < models.common).select("key", "target_loss", "background_loss").hint("shuffle_hash")
+    sums = [F.sum(F.coalesce(f"own.{c}", F.col("times") * F.col(c), F.lit(0.0))).alias(c) for c in ("target_loss", "background_loss")]
+    summed = found.join(others, "key", "left").groupBy("row").agg(F.max("own.doc_id").alias("doc_id"), F.max("own.n_tokens").alias("n_tokens"), *sums)
+    means = [F.when(F.col("n_tokens") > 0, F.col(c) / F.col("n_tokens")).alias(c) for c in ("target_loss", "background_loss")]
+    return summed.select("doc_id", "n_tokens", *means).withColumn("score", F.col("target_loss") - F.col("background_loss"))

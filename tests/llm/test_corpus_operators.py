@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -86,6 +88,33 @@ def test_language_model_prefers_target_texts(spark):
     assert scores[100]["n_tokens"] == 0 and scores[101]["n_tokens"] == 0
 
 
+def test_language_models_keep_words_and_bigrams_of_any_share(spark):
+    """Scores equal a plain version of the models, whether tasks hold the terms or join them."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 60))) for _ in range(80)] + ["rare words here a b"] * 4 + ["once b a", "a b " * 300_000]
+    docs, target = spark.createDataFrame(list(enumerate(texts)), SCHEMA), {i for i in range(len(texts)) if i % 3 == 0}
+    split = [t.split() for t in texts]
+    chosen = [[split[i] for i in sorted(target)], split]
+    words, pairs = [Counter(w for t in m for w in t) for m in chosen], [Counter(p for t in m for p in pairwise(t)) for m in chosen]
+    kept, linked = {w for w, n in words[1].items() if n >= 3}, {p for p, n in pairs[1].items() if n >= 3}
+
+    def loss(m, text):
+        def word_p(w):
+            count = words[m][w] if w in kept else sum(n for v, n in words[m].items() if v not in kept)
+            return (count + 0.5) / (words[m].total() + 0.5 * (len(kept) + 1))
+
+        def pair_p(a, b):
+            return max(0, pairs[m][a, b] - 0.5) / max(1, words[m][a]) if (a, b) in linked else 0
+
+        left = {a: max(1e-6, 1 - sum(pair_p(a, b) for b in kept)) for a in set(text)}
+        return -sum(np.log([word_p(text[0])] + [left[a] * word_p(b) + pair_p(a, b) for a, b in pairwise(text)])) / len(text)
+
+    for common in (1, 20, 2**20):
+        models = lm_scoring.learn_models(docs, docs.where("doc_id % 3 = 0"), common)
+        found = {r["doc_id"]: (r["target_loss"], r["background_loss"]) for r in lm_scoring.score_documents(docs, models).collect()}
+        assert all(found[i] == pytest.approx((loss(0, t), loss(1, t))) for i, t in enumerate(split))
+
+
 def test_trie_counts_equal_separate_words():
     pieces = {"▁": -3.0, "▁a": -2.0, "b": -2.5, "ab": -3.0, "▁ab": -5.5, "c": -4.0, "bc": -4.5, "abc": -6.0}
     words = ["ab", "abc", "abcab", "a", "ba", "x", "xéy", "abx", "cab"]
