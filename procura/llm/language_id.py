@@ -21,8 +21,8 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class LanguageSamples:
-    """What the dictionaries are made of: at most ``texts`` texts per language (those whose
-    hash is lowest), ``text_chars`` characters of each, ``dictionary_bytes`` in all."""
+    """What the dictionaries are made of: at most ``texts`` different texts per language (those
+    whose hash is lowest), ``text_chars`` characters of each, ``dictionary_bytes`` in all."""
 
     texts: int = 1_600
     text_chars: int = 500
@@ -35,19 +35,20 @@ def learn_languages(labelled: DataFrame, samples: LanguageSamples = LanguageSamp
     The driver receives the bounded samples alone.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    # Thin out frequent languages by hash first, so that choosing the lowest hashes orders few rows.
-    shares = {row["lang"]: min(1.0, 3 * samples.texts / row["count"]) for row in known.groupBy("lang").count().collect()}
+    short = known.select("lang", F.lower(F.substring("text", 1, samples.text_chars)).alias("text")).withColumn("_hash", F.xxhash64("text"))
+    # Thin out languages of many texts by hash first, so that choosing the lowest hashes orders few rows. Copies count once throughout.
+    counts = short.select("lang", "_hash").distinct().groupBy("lang").count().collect()
+    shares = {row["lang"]: min(1.0, 3 * samples.texts / row["count"]) for row in counts}
     if not shares:
         return {}
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    thin = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
-    short = thin.select("lang", F.substring("text", 1, samples.text_chars).alias("text"))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = short.withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= samples.texts)
+    thin = short.where(F.pmod("_hash", F.lit(1 << 30)) < share * (1 << 30)).distinct()
+    by_hash = Window.partitionBy("lang").orderBy("_hash", "text")
+    chosen = thin.withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= samples.texts)
     found: dict[str, list[str]] = {}
     for row in sorted(chosen.collect(), key=lambda r: (r["lang"], r["_n"])):
-        found.setdefault(row["lang"], []).append(row["text"].lower())
-    return {lang: "\n".join(dict.fromkeys(texts)).encode()[: samples.dictionary_bytes] for lang, texts in found.items()}
+        found.setdefault(row["lang"], []).append(row["text"])
+    return {lang: "\n".join(texts).encode()[: samples.dictionary_bytes] for lang, texts in found.items()}
 
 
 def classify(text: Column, languages: dict[str, bytes], min_margin: float = 0.02, level: int = 6) -> Column:

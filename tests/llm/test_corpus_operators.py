@@ -79,6 +79,14 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in odd} == {"und"} and len(odd) == len(ODD) + 2
 
 
+def test_language_samples_count_copies_once(spark):
+    texts = [f"text number {i} of this language" for i in range(4)]
+    copies = spark.range(2_000).select(F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % 4 + 1).cast("int")).alias("text"), F.lit("aa").alias("lang"))
+    near = spark.range(2_000).select(F.concat(F.lit("same opening " * 40), F.col("id").cast("string")).alias("text"), F.lit("aa").alias("lang"))
+    learned = language_id.learn_languages(copies.union(near), language_id.LanguageSamples(texts=5))
+    assert sorted(learned["aa"].decode().split("\n")) == sorted([*texts, ("same opening " * 40)[:500]])
+
+
 def test_language_model_prefers_target_texts(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choice(["sun", "sea", "sky"] if i % 2 else ["tax", "law", "fee"]) for _ in range(50))) for i in range(60)]
