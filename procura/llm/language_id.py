@@ -22,20 +22,31 @@ UNDETERMINED = "und"
 @dataclass(frozen=True)
 class LanguageSamples:
     """What the dictionaries are made of: at most ``texts`` different texts per language (those
-    whose hash is lowest), ``text_chars`` characters of each, ``dictionary_bytes`` in all."""
+    whose hash is lowest), an excerpt of ``text_chars`` characters of each, ``dictionary_bytes`` in all."""
 
     texts: int = 1_600
     text_chars: int = 500
     dictionary_bytes: int = 262_144
 
 
+def excerpt(text: Column, chars: int) -> Column:
+    """``chars`` characters from a place that the hash of the text's opening chooses.
+
+    Openings are often headers or menus that say little about the language. The
+    places are a power of two in number, so that near copies of about the same
+    length give the same excerpt.
+    """
+    places = F.pow(F.lit(2), F.length(F.bin(F.greatest(F.length(text) - chars, F.lit(0)) + 1)) - 1).cast("long")
+    return F.substring(text, (F.pmod(F.xxhash64(F.substring(text, 1, chars)), places) + 1).cast("int"), F.lit(chars))
+
+
 def learn_languages(labelled: DataFrame, samples: LanguageSamples = LanguageSamples()) -> dict[str, bytes]:
     """Dictionary content per value of ``lang``; rows without text or lang are passed over.
 
     The driver receives the bounded samples alone.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    short = known.select("lang", F.lower(F.substring("text", 1, samples.text_chars)).alias("text")).withColumn("_hash", F.xxhash64("text"))
+    short = known.select("lang", F.lower(excerpt(F.col("text"), samples.text_chars)).alias("text")).withColumn("_hash", F.xxhash64("text"))
     # Thin out languages of many texts by hash first, so that choosing the lowest hashes orders few rows. Copies count once throughout.
     counts = short.select("lang", "_hash").distinct().groupBy("lang").count().collect()
     shares = {row["lang"]: min(1.0, 3 * samples.texts / row["count"]) for row in counts}

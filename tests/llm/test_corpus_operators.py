@@ -84,7 +84,16 @@ def test_language_samples_count_copies_once(spark):
     copies = spark.range(2_000).select(F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % 4 + 1).cast("int")).alias("text"), F.lit("aa").alias("lang"))
     near = spark.range(2_000).select(F.concat(F.lit("same opening " * 40), F.col("id").cast("string")).alias("text"), F.lit("aa").alias("lang"))
     learned = language_id.learn_languages(copies.union(near), language_id.LanguageSamples(texts=5))
-    assert sorted(learned["aa"].decode().split("\n")) == sorted([*texts, ("same opening " * 40)[:500]])
+    found = learned["aa"].decode().split("\n")
+    (other,) = set(found).difference(texts)
+    assert len(found) == 5 and len(other) == 500 and other in "same opening " * 40
+
+
+def test_language_samples_reach_beyond_openings(spark):
+    rng = random.Random(7)
+    rows = [(i, f"licence {i} of this page " * 25 + " ".join(rng.choice(["nicht", "schon", "immer", "unter"]) for _ in range(2_000)), "bb") for i in range(40)]
+    learned = language_id.learn_languages(spark.createDataFrame(rows, SCHEMA + ", lang string"))["bb"].decode().split()
+    assert sum(word in ("nicht", "schon", "immer", "unter") for word in learned) > 0.7 * len(learned)
 
 
 def test_language_model_prefers_target_texts(spark):
