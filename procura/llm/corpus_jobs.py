@@ -13,12 +13,14 @@ from procura.llm import (
     byte_bpe,
     embedding_dedup,
     language_id,
+    license_scan,
     line_dedup,
     lm_scoring,
     ngram_join,
     packing,
     quality_classifier,
     quality_rules,
+    ranked_search,
     token_counts,
 )
 from procura.llm.packing import default_tokenizer
@@ -92,3 +94,13 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document without later copies of line runs of 50 words or more, and how many lines went."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_runs(docs)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License names and notices of every document, also misspelt ones."""
+    return license_scan.license_summary(license_scan.find_notices(read_corpus_table(spark, folder, "documents")))
+
+
+def documents_like_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best, to look for passages that leaked into the corpus."""
+    return ranked_search.search_documents(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark"))
