@@ -27,20 +27,24 @@ FLOW_MEASURES = [
 
 
 def matched_line_measures(enriched_ledger: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Ledger line measures assigned to products through the line's first contract match.
+    """Ledger measures per contract lot and date, assigned to products through the lines' first contract match.
 
     A line counts once per contract row with its matched contract id and lot
     number, so it may count several times or never; null products get none.
+    Both sides are summed up before the join, so a lot with very many lines or
+    contract rows brings one row per date and product.
     """
     lines = enriched_ledger.where(F.col("report_date").isNotNull() & F.col("contract_id_match_1").isNotNull()).select(
         "contract_id_match_1", "lot_number_match_1", "report_date", *FLOW_MEASURES
-    )
+    ).groupBy("contract_id_match_1", "lot_number_match_1", "report_date").agg(*[F.sum(m).alias(m) for m in FLOW_MEASURES])
     lots = contracts.where(F.col("spgz_name").isNotNull()).select(
         F.col("contract_id").alias("contract_id_match_1"),
         F.col("lot_number").cast("string").alias("lot_number_match_1"),
         "spgz_name",
     )
-    return lines.join(lots, ["contract_id_match_1", "lot_number_match_1"]).select("spgz_name", "report_date", *FLOW_MEASURES)
+    lots = lots.groupBy(*lots.columns).agg(F.count(F.lit(1)).cast("decimal(10,0)").alias("times"))
+    counted = [(F.col(m) * F.col("times")).cast("decimal(25,2)").alias(m) for m in FLOW_MEASURES]
+    return lines.join(lots, ["contract_id_match_1", "lot_number_match_1"]).select("spgz_name", "report_date", *counted)
 
 
 def financial_quarters(enriched_ledger: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -17,38 +17,43 @@ def best_contract_hits(item_names: DataFrame, contracts: DataFrame, k: int = 2)
     return top_k(item_names.select(F.col("item_name").alias("query")), docs, "contract_subject", k, CONTRACT_HIT_ORDER, stem=True)
 
 
-def match_lines(lines: DataFrame, contracts: DataFrame, id_name: str, item_name: str) -> DataFrame:
-    """One row per line: its first and second contract hit and whether it matched.
+NAME_MATCH = [
+    "contracts_contract_id",
+    "contract_lot_number",
+    "contracts_spgz_name",
+    "contracts_contract_subject",
+    "contracts_contract_id_2_match",
+    "contracts_lot_number_2_match",
+]
+
 
-    Items are searched once per distinct name and the two hits are pivoted to
-    one row per name before joining back to the lines. Second-hit columns are
-    blank when a matched item has one hit; unmatched lines carry nulls.
+def match_names(item_names: DataFrame, contracts: DataFrame) -> DataFrame:
+    """One row per matched item name with its two best contract lots.
+
+    The columns of the second one are blank when a name has only one.
     """
-    hits = best_contract_hits(lines.select("item_name"), contracts)
-    first, second = F.col("rank") == 1, F.col("rank") == 2
-    per_item = hits.groupBy("query").agg(
-        F.max(F.when(first, F.col("contract_id"))).alias("contracts_contract_id"),
-        F.max(F.when(first, F.col("lot_number").cast("string"))).alias("contract_lot_number"),
-        F.max(F.when(first, F.col("spgz_name"))).alias("contracts_spgz_name"),
-        F.max(F.when(first, F.col("contract_subject"))).alias("contracts_contract_subject"),
-        F.coalesce(F.max(F.when(second, F.col("contract_id"))), F.lit("")).alias("contracts_contract_id_2_match"),
-        F.coalesce(F.max(F.when(second, F.col("lot_number").cast("string"))), F.lit("")).alias(
-            "contracts_lot_number_2_match"
-        ),
-    )
-    joined = lines.select("id", "item_name").join(per_item, lines.item_name == per_item.query, "left")
-    matched = F.col("query").isNotNull()
-    return joined.select(
-        F.col("id").alias(id_name),
-        F.col("item_name").alias(item_name),
-        "contracts_contract_id",
-        "contract_lot_number",
-        "contracts_spgz_name",
-        "contracts_contract_subject",
-        "contracts_contract_id_2_match",
-        "contracts_lot_number_2_match",
-        matched.alias("matched"),
-    )
+    hits = best_contract_hits(item_names, contracts)
+
+    def of(rank: int, column: str) -> F.Column:
+        return F.max(F.when(F.col("rank") == rank, F.col(column).cast("string")))
+
+    def second(column: str) -> F.Column:
+        return F.when(F.max("rank") > 1, of(2, column)).otherwise("")
+
+    values = [of(1, "contract_id"), of(1, "lot_number"), of(1, "spgz_name"), of(1, "contract_subject"), second("contract_id"), second("lot_number")]
+    return hits.groupBy(F.col("query").alias("item_name")).agg(*[v.alias(c) for v, c in zip(values, NAME_MATCH, strict=True)])
+
+
+def attach_matches(lines: DataFrame, matches: DataFrame, id_name: str, item_name: str) -> DataFrame:
+    """One row per line with the match of its item name; nulls where there is none."""
+    known = matches.withColumn("_hit", F.lit(True))
+    joined = lines.select("id", "item_name").join(known, "item_name", "left")
+    return joined.select(F.col("id").alias(id_name), F.col("item_name").alias(item_name), *NAME_MATCH, F.col("_hit").isNotNull().alias("matched"))
+
+
+def match_lines(lines: DataFrame, contracts: DataFrame, id_name: str, item_name: str) -> DataFrame:
+    """One row per line with its first and second contract hit; every distinct item name is searched once."""
+    return attach_matches(lines, match_names(lines.select("item_name"), contracts), id_name, item_name)
 
 
 def match_ledger_to_contracts(ledger: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from procura.functions.text import stem_word, word_tokens
 from procura.operators import search as S
+from procura.operators.spelling import nearest_names
 from procura.plans import contract_jobs, ledger_jobs, table_jobs
 from procura.session import materialize
-from procura.sources.tables import read_ledgers, read_table
+from procura.sources.tables import read_ledgers, read_search_requests, read_table
 
 
 def ledger_item_queries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,3 +119,14 @@ def search_distinct_top5(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("position") <= 5)
         .select("query", "position", "spgz_name")
     )
+
+
+def resolve_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product that each typed request means: the nearest spelling, else the best hit by its words."""
+    requests = read_search_requests(spark, base_dir).where("request_text IS NOT NULL").select(F.col("request_text").alias("text")).distinct()
+    products = contract_jobs.contracts_table(spark, base_dir).groupBy(F.col("spgz_name").alias("name")).agg(F.count("*").alias("weight"))
+    spelled = materialize(nearest_names(requests, products), "spelled-requests").withColumn("found_by", F.lit("spelling"))
+    others = requests.join(spelled, "text", "left_anti").select(F.col("text").alias("query"))
+    found = contract_hits(spark, base_dir, others, 1).select(F.col("query").alias("text"), F.col("spgz_name").alias("name"), F.lit("words").alias("found_by"))
+    together = spelled.unionByName(found, allowMissingColumns=True)
+    return requests.join(together, "text", "left").select(F.col("text").alias("request_text"), F.col("name").alias("spgz_name"), "found_by", "distance", "candidates")

@@ -6,19 +6,17 @@ for the tables a run writes to a new one below the checkpoint folder.
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from procura.operators import contracts as C
 from procura.operators import financial as FIN
 from procura.operators import matching as M
+from procura.operators import quality as Q
 from procura.operators.search_index import all_postings, index_statistics
 from procura.plans import contract_jobs, ledger_jobs, table_jobs
-from procura.session import checkpoint_root, materialize
-from procura.sources.sinks import current_version_path, read_current, replace_table
+from procura.session import materialize, new_folder
+from procura.sources.sinks import append_missing, current_version_path, read_current, replace_table
 from procura.sources.tables import read_table
 
 # Prepared tables and the column whose sum is reported as their control total.
@@ -35,18 +33,21 @@ CONTROL_COLUMNS = {
 }
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def rebuild_tables(spark: SparkSession, base_dir: str, tables_dir: str | None = None) -> DataFrame:
-    """Write every prepared table once, later ones from the written earlier ones; rows and control totals of each."""
-    folder = tables_dir or _new_folder(spark, "prepared")
-    written: dict[str, DataFrame] = {}
+    """Write every prepared table once, later ones from the written earlier ones; rows and control totals of each.
+
+    Rows and totals are taken while a table is written.
+    """
+    folder = tables_dir or new_folder(spark, "prepared")
+    report: list[tuple] = []
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        written[name] = spark.read.schema(rows.schema).parquet(replace_table(rows, f"{folder}/{name}"))
-        return written[name]
+        control, seen = CONTROL_COLUMNS[name], Observation(name)
+        totals = [F.sum(control).cast("decimal(38,2)").alias("total")] if control else []
+        observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *totals)
+        path = replace_table(observed, f"{folder}/{name}")
+        report.append((name, seen.get["rows"], seen.get.get("total")))
+        return spark.read.schema(rows.schema).parquet(path)
 
     contracts = store("build_contracts", contract_jobs.contracts_table(spark, base_dir))
     store("build_offers", table_jobs.build_offers(spark, base_dir))
@@ -60,12 +61,16 @@ def rebuild_tables(spark: SparkSession, base_dir: str, tables_dir: str | None =
     store("enrich_assets_with_matches", M.enrich_assets_with_matches(register, register_match))
     store("financial_quarters", FIN.financial_quarters(enriched, contracts))
 
-    def report(name: str, column: str | None) -> DataFrame:
-        total = F.sum(column) if column else F.lit(None)
-        counted = written[name].agg(F.count(F.lit(1)).alias("rows"), total.cast("decimal(38,2)").alias("control_total"))
-        return counted.select(F.lit(name).alias("table_name"), "rows", "control_total")
+    return spark.createDataFrame(report, "table_name string, rows long, control_total decimal(38,2)")
+
 
-    return reduce(lambda a, b: a.unionByName(b), [report(*item) for item in CONTROL_COLUMNS.items()])
+def load_classifier(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Append the joined positions and categories to the classifier table; profile of the whole table.
+
+    Rows that the table holds already are not added again.
+    """
+    rows = table_jobs.build_classifier(spark, base_dir)
+    return Q.classifier_profile(append_missing(rows, table_dir or new_folder(spark, "classifier")))
 
 
 def stored_stock_series(spark: SparkSession, tables_dir: str, grain: str) -> DataFrame:
@@ -83,7 +88,7 @@ def build_search_index(spark: SparkSession, base_dir: str, index_dir: str | None
 
     ``rebuild`` replaces an existing index as a whole.
     """
-    folder = index_dir or _new_folder(spark, "search-index")
+    folder = index_dir or new_folder(spark, "search-index")
     if rebuild or current_version_path(spark, folder) is None:
         classifier = table_jobs.build_classifier(spark, base_dir)
         fields = [

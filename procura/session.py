@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +61,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), "tables")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder below the checkpoint folder, for tables of a run that names none."""
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def materialize(df, name: str):
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -68,8 +74,6 @@ def materialize(df, name: str):
     costs no recomputation) and is read back with its real size known to
     adaptive execution.
     """
-    import uuid
-
-    path = os.path.join(checkpoint_root(df.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

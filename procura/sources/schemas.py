@@ -132,6 +132,18 @@ RESTRICTIONS = _schema(
     ("restrictions", StringType()),
 )
 
+# Statements as spreadsheets export them: text cells named as the ledger columns, between filler columns.
+STATEMENT_REPORTS = _schema(
+    ("report_name", StringType()),
+    ("line_no", IntegerType()),
+    ("unnamed_0", StringType()),
+    *[(name, StringType()) for name in LEDGER.fieldNames()[:5]],
+    ("unnamed_1", StringType()),
+    *[(name, StringType()) for name in LEDGER.fieldNames()[5:]],
+    ("unnamed_2", StringType()),
+)
+SEARCH_REQUESTS = _schema(("request_id", LongType()), ("asked_on", DateType()), ("request_text", StringType()))
+
 RAW_SCHEMAS = {
     "contract_lots": CONTRACT_LOTS,
     "offers": OFFERS,

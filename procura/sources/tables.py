@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.sources.schemas import RAW_SCHEMAS
+from procura.sources.schemas import RAW_SCHEMAS, SEARCH_REQUESTS, STATEMENT_REPORTS
 
 LEDGER_TABLES = ("ledger_101", "ledger_105", "ledger_21")
 ASSET_TABLES = ("assets_101", "assets_105", "assets_21")
@@ -21,6 +21,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_statement_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.schema(STATEMENT_REPORTS).parquet(table_path(base_dir, "statement_reports"))
+
+
+def read_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.schema(SEARCH_REQUESTS).parquet(table_path(base_dir, "search_requests"))
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str, sep: str = ";") -> DataFrame:
     """Read a delimited export with a header row into the fixed schema of ``name``.
 
