@@ -12,15 +12,19 @@ from procura.operators.forecast import contract_regularity, forecast_contracts,
 from procura.operators.series import contract_series
 
 
+def product_categories(last_lots: DataFrame) -> DataFrame:
+    """Category of each product: the smallest code of its own lots in its last contract."""
+    own_lots = last_lots.where(F.col("spgz_name").eqNullSafe(F.col("for_spgz_name")))
+    return own_lots.groupBy(F.col("for_spgz_name").alias("_product")).agg(F.min("kpgz_code").alias("kpgz_code"))
+
+
 def category_purchase_plan(forecast: DataFrame, last_lots: DataFrame, contracts: DataFrame) -> DataFrame:
     """Expected contracts, products and money per category and month.
 
-    A product belongs to the category of its last contract (the smallest code
-    of its own lots there); products without one form a group of their own.
+    A product belongs to the category of its last contract; products without one
+    form a group of their own.
     """
-    own_lots = last_lots.where(F.col("spgz_name").eqNullSafe(F.col("for_spgz_name")))
-    category = own_lots.groupBy(F.col("for_spgz_name").alias("_product")).agg(F.min("kpgz_code").alias("kpgz_code"))
-    lines = forecast.join(category, F.col("spgz_name").eqNullSafe(F.col("_product")), "left")
+    lines = forecast.join(product_categories(last_lots), F.col("spgz_name").eqNullSafe(F.col("_product")), "left")
     # One row per product first, so that products are counted without a distinct count.
     per_product = lines.groupBy("kpgz_code", F.trunc("contract_date", "month").alias("contract_month"), "spgz_name").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("contract_price").alias("amount")

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from procura.operators import budget_range as BR
 from procura.operators import catalog as K
 from procura.operators import contracts as C
 from procura.operators import forecast as FC
@@ -110,6 +111,11 @@ def category_purchase_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def category_budget_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the year's contract spend of each category may stray from plan."""
+    return BR.category_budget_range(forecast_contracts_year(spark, base_dir), last_contract_lots(spark, base_dir))
+
+
 def forecast_backtest(spark: SparkSession, base_dir: str, as_of: _dt.date = _dt.date(2022, 1, 1)) -> DataFrame:
     """Forecast of the last full year from the contracts before it, beside actual spend."""
     return P.forecast_backtest(contracts_table(spark, base_dir), as_of)

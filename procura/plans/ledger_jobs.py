@@ -8,8 +8,11 @@ from procura.operators import financial as FIN
 from procura.operators import matching as M
 from procura.operators import quality as Q
 from procura.operators.holdings import contract_lot_holdings as _lot_holdings
+from procura.operators.replacement import asset_replacement_plan as _replacement_plan
+from procura.operators.stock_cover import stock_cover_plan as _stock_cover
 from procura.plans import table_jobs
-from procura.plans.contract_jobs import contracts_table
+from procura.plans.contract_jobs import contracts_table, forecast_contracts_year
+from procura.session import materialize
 
 
 def match_ledger_to_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,6 +100,17 @@ def forecast_financial_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_financial(spark, base_dir, "year")
 
 
+def stock_cover_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose stock runs out before their next expected contract, and what will be lacking."""
+    return _stock_cover(forecast_financial_quarter(spark, base_dir), forecast_contracts_year(spark, base_dir))
+
+
+def asset_replacement_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What reaches the end of its useful life in which year, per product."""
+    register = materialize(table_jobs.build_asset_register(spark, base_dir), "register-lines")
+    return _replacement_plan(register, M.match_assets_to_contracts(register, contracts_table(spark, base_dir)))
+
+
 def naive_stock_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     return FIN.naive_stock_baseline(financial_series(spark, base_dir, "quarter"))
 
