@@ -30,6 +30,8 @@ PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, seque
 # Children of a tree node, and sequences with free space that a group hands up.
 FAN = 16
 HANDED_UP = 64
+# Characters of texts that a task encodes at once.
+ENCODED_CHARACTERS = 12_000_000
 # From this share of the capacity a sequence counts as full.
 FULL = 0.99
 
@@ -66,9 +68,11 @@ def token_pieces(texts: pd.Series, doc_ids: pd.Series, encoder: WordEncoder, cap
     """Each document's ids and ``end_id``, cut into pieces of ``capacity`` tokens; the last may be shorter."""
     end, width, rows = np.array([end_id], "<u4").tobytes(), 4 * capacity, []
     texts = texts.fillna("")
-    for k in range(0, len(texts), 500):
-        encoded = encoder.encode_all(texts.iloc[k : k + 500].tolist())
-        for doc_id, ids in zip(doc_ids.iloc[k : k + 500], encoded, strict=True):
+    # Texts are encoded together as far as their length allows, so that their words are looked up once.
+    parts = np.cumsum(texts.str.len().to_numpy(np.int64)) // ENCODED_CHARACTERS
+    for part in np.unique(parts):
+        chosen = parts == part
+        for doc_id, ids in zip(doc_ids[chosen], encoder.encode_all(texts[chosen].tolist()), strict=True):
             ids += end
             for piece, at in enumerate(range(0, len(ids), width)):
                 part = ids[at : at + width]
