@@ -30,13 +30,17 @@ _LETTERS = _EITHER + ":··՟״‧︓﹕："
 _DIGITS = _EITHER + ",;;։،؍٬߸⁄︐︔﹐﹔，；"
 WORD_PATTERN = rf"(?:[\p{{L}}\p{{M}}\p{{Nl}}](?:[{_LETTERS}][\p{{L}}\p{{M}}\p{{Nl}}])*|\p{{Nd}}(?:[{_DIGITS}]\p{{Nd}})*|_)+"
 
-# Invisible characters such as the soft hyphen are no part of a word and don't end it.
-FORMAT_PATTERN = r"\p{Cf}"
+# Invisible characters such as the soft hyphen are no part of a word and don't end it; only the zero-width space does.
+FORMAT_PATTERN = r"[^\P{Cf}\x{200B}]"
+
+# Hiragana and Chinese characters are words of their own.
+SINGLE_PATTERN = r"([\x{3040}-\x{309F}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}])"
 
 
 def word_tokens(text: Column) -> Column:
     """Lower-cased word tokens of ``text`` in order, repeats kept; null text gives null."""
-    found = F.regexp_extract_all(F.regexp_replace(F.lower(text), FORMAT_PATTERN, ""), F.lit(WORD_PATTERN), 0)
+    visible = F.regexp_replace(F.lower(text), FORMAT_PATTERN, "")
+    found = F.regexp_extract_all(F.regexp_replace(visible, SINGLE_PATTERN, " $1 "), F.lit(WORD_PATTERN), 0)
     return F.filter(found, lambda t: t.rlike(r"[\p{L}\p{Nd}]"))
 
 

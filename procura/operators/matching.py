@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procura.operators.search import top_k
+from procura.session import materialize
 
 # Tie order of equally relevant contract lots.
 CONTRACT_HIT_ORDER = ["contract_id", "lot_number", "spgz_name", "contract_subject"]
@@ -52,8 +53,12 @@ def attach_matches(lines: DataFrame, matches: DataFrame, id_name: str, item_name
 
 
 def match_lines(lines: DataFrame, contracts: DataFrame, id_name: str, item_name: str) -> DataFrame:
-    """One row per line with its first and second contract hit; every distinct item name is searched once."""
-    return attach_matches(lines, match_names(lines.select("item_name"), contracts), id_name, item_name)
+    """One row per line with its first and second contract hit; every distinct item name is searched once.
+
+    The matches are written first, so that the join can split an item name with very many lines.
+    """
+    matches = materialize(match_names(lines.select("item_name"), contracts), "item-name-matches")
+    return attach_matches(lines, matches, id_name, item_name)
 
 
 def match_ledger_to_contracts(ledger: DataFrame, contracts: DataFrame) -> DataFrame:

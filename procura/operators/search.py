@@ -87,8 +87,9 @@ def query_index(queries: DataFrame, stem: bool) -> tuple[DataFrame, DataFrame]:
 
 
 def _summed(joined: DataFrame) -> DataFrame:
-    score = F.round(F.sum(F.col("qtf") * F.col("weight")), SCORE_DECIMALS)
-    return joined.groupBy("_query", "_text").agg(score.alias("score")).where(F.col("score") > 0)
+    # However small, a score above 0 is a hit, so it is tested before rounding.
+    summed = joined.groupBy("_query", "_text").agg(F.sum(F.col("qtf") * F.col("weight")).alias("score")).where(F.col("score") > 0)
+    return summed.withColumn("score", F.round("score", SCORE_DECIMALS))
 
 
 def all_scores(q: DataFrame, weights: DataFrame) -> DataFrame:

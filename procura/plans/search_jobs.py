@@ -16,7 +16,8 @@ from procura.functions.text import stem_word, word_tokens
 from procura.operators import search as S
 from procura.operators.spelling import nearest_names
 from procura.plans import contract_jobs, ledger_jobs, table_jobs
-from procura.session import materialize
+from procura.session import materialize, new_folder
+from procura.sources.sinks import replace_table
 from procura.sources.tables import read_ledgers, read_search_requests, read_table
 
 
@@ -26,8 +27,11 @@ def ledger_item_queries(spark: SparkSession, base_dir: str) -> DataFrame:
     return names.where(F.col("item_name").isNotNull()).select(F.col("item_name").alias("query")).distinct()
 
 
-def tokenize_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Term postings of product position names (no stemming), one row per (position, term)."""
+def tokenize_postings(spark: SparkSession, base_dir: str, postings_dir: str | None = None) -> DataFrame:
+    """Term postings of product position names (no stemming), one row per (position, term).
+
+    They are written to ``postings_dir``, where ``read_current`` finds them.
+    """
     docs = read_table(spark, base_dir, "positions").where(F.col("spgzname").isNotNull())
     terms = docs.select("global_id", word_tokens(F.col("spgzname")).alias("terms"))
     n_docs = terms.agg(F.count(F.lit(1))).scalar()
@@ -37,11 +41,12 @@ def tokenize_postings(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("global_id", "term")
         .agg(F.count(F.lit(1)).cast("int").alias("tf"), F.max("doc_len").alias("doc_len"))
     )
-    stored = materialize(per_term, "position-postings")
-    doc_freq = stored.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return stored.join(doc_freq, "term").select(
+    counted = materialize(per_term, "position-terms")
+    doc_freq = counted.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    rows = counted.join(doc_freq, "term").select(
         "global_id", "term", "tf", "doc_len", "df", n_docs.alias("n_docs"), avgdl.alias("avgdl")
     )
+    return spark.read.schema(rows.schema).parquet(replace_table(rows, postings_dir or new_folder(spark, "position-postings")))
 
 
 def stem_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ without its full-text extension, so their tests use a brute-force scorer.
 """
 
 from procura.constants import BM25_B, BM25_K1
-from procura.functions.text import FORMAT_PATTERN, WORD_PATTERN
+from procura.functions.text import FORMAT_PATTERN, SINGLE_PATTERN, WORD_PATTERN
 from procura.plans.table_sql import CLASSIFIER
 
 _PATTERN = WORD_PATTERN.replace("'", "''")
@@ -14,8 +14,9 @@ _PATTERN = WORD_PATTERN.replace("'", "''")
 
 def tokens(col: str) -> str:
     """Lower-cased word tokens holding a letter or digit."""
+    visible = f"regexp_replace(lower({col}), '{FORMAT_PATTERN}', '', 'g')"
     return (
-        f"list_filter(regexp_extract_all(regexp_replace(lower({col}), '{FORMAT_PATTERN}', '', 'g'), '{_PATTERN}'), "
+        f"list_filter(regexp_extract_all(regexp_replace({visible}, '{SINGLE_PATTERN}', ' \\1 ', 'g'), '{_PATTERN}'), "
         "lambda t: regexp_matches(t, '[\\p{L}\\p{Nd}]'))"
     )
 

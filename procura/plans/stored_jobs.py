@@ -15,7 +15,7 @@ from procura.operators import matching as M
 from procura.operators import quality as Q
 from procura.operators.search_index import all_postings, index_statistics
 from procura.plans import contract_jobs, ledger_jobs, table_jobs
-from procura.session import materialize, new_folder
+from procura.session import new_folder
 from procura.sources.sinks import append_missing, current_version_path, read_current, replace_table
 from procura.sources.tables import read_table
 
@@ -41,22 +41,25 @@ def rebuild_tables(spark: SparkSession, base_dir: str, tables_dir: str | None =
     folder = tables_dir or new_folder(spark, "prepared")
     report: list[tuple] = []
 
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(replace_table(rows, f"{folder}/{name}"))
+
     def store(name: str, rows: DataFrame) -> DataFrame:
         control, seen = CONTROL_COLUMNS[name], Observation(name)
         totals = [F.sum(control).cast("decimal(38,2)").alias("total")] if control else []
         observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *totals)
-        path = replace_table(observed, f"{folder}/{name}")
+        written = keep(name, observed)
         report.append((name, seen.get["rows"], seen.get.get("total")))
-        return spark.read.schema(rows.schema).parquet(path)
+        return written
 
     contracts = store("build_contracts", contract_jobs.contracts_table(spark, base_dir))
     store("build_offers", table_jobs.build_offers(spark, base_dir))
     store("build_classifier", table_jobs.build_classifier(spark, base_dir))
     store("contract_date_facts", C.contract_date_facts(contracts))
-    ledger = materialize(table_jobs.build_financial_ledger(spark, base_dir), "ledger-lines")
+    ledger = keep("build_financial_ledger", table_jobs.build_financial_ledger(spark, base_dir))
     ledger_match = store("match_ledger_to_contracts", M.match_ledger_to_contracts(ledger, contracts))
     enriched = store("enrich_ledger_with_matches", M.enrich_ledger_with_matches(ledger, ledger_match))
-    register = materialize(table_jobs.build_asset_register(spark, base_dir), "register-lines")
+    register = keep("build_asset_register", table_jobs.build_asset_register(spark, base_dir))
     register_match = store("match_assets_to_contracts", M.match_assets_to_contracts(register, contracts))
     store("enrich_assets_with_matches", M.enrich_assets_with_matches(register, register_match))
     store("financial_quarters", FIN.financial_quarters(enriched, contracts))

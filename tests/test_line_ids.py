@@ -57,3 +57,9 @@ def test_words_keep_joined_letters_and_lose_format_characters(spark):
 
 def test_empty_table_has_zero_rows(spark):
     assert Q.uniqueness(spark.createDataFrame([], "a int"), ["a"], "t").first()["rows"] == 0
+
+
+def test_zero_width_spaces_and_chinese_characters_end_words(spark):
+    text = "стол​стул бума⁠га А4中文かな 漢"
+    rows = spark.createDataFrame([(text,)], "t string").select(word_tokens(F.col("t"))).first()
+    assert rows[0] == ["стол", "стул", "бумага", "а4", "中", "文", "か", "な", "漢"]
