@@ -31,7 +31,7 @@ PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, seque
 FAN = 16
 HANDED_UP = 64
 # Characters of texts that a task encodes at once.
-ENCODED_CHARACTERS = 12_000_000
+ENCODED_CHARACTERS = 1_500_000
 # From this share of the capacity a sequence counts as full.
 FULL = 0.99
 
@@ -113,6 +113,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     def pack_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder.of(tokenizer_path)
         parts = [token_pieces(b["text"], b["doc_id"], encoder, capacity, end_id) for b in batches if len(b)]
+        # The worker lives on and may do other work next.
+        encoder.forget()
         if parts:
             items = pd.concat(parts, ignore_index=True)
             items["sequence_id"], items["offset"], items["fill"] = np.arange(len(items)), 0, items["length"]

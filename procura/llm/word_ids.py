@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words kept per Python worker (about 250 bytes each) before the cache starts anew.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 
 # How byte-level tokenizers write bytes: printable ones as their Latin-1 character, the rest from U+0100 on.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -49,11 +49,16 @@ class WordEncoder:
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
-        """The worker's encoder of a file; tasks that share a worker share its cache."""
+        """The worker's encoder of a file; tasks that share a worker load it once."""
         if path not in _encoders:
             _encoders[path] = cls(path)
         return _encoders[path]
 
+    def forget(self) -> None:
+        """Free the memory of all cached words."""
+        self.words, self.pieces = {}, {}
+        pa.default_memory_pool().release_unused()
+
     def encode(self, text: str) -> bytes:
         return self.encode_all([text])[0]
 
