@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC dates, ANSI casts, adaptive execution
 # (runtime broadcast of small shuffle outputs, partition coalescing, skew splits).
@@ -77,3 +79,19 @@ def materialize(df, name: str):
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``materialize`` for a table that only the block reads; its own folder is removed afterwards.
+
+    What the block makes of the table must be written before the block ends.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, name)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
