@@ -11,6 +11,10 @@ words. A text's loss is a sum over its words and bigrams, so the models are a
 table of terms with their shares of the loss. Every task holds the terms that
 make up at least one in ``COMMON`` of all tokens, of which there can only be so
 many; a text's other terms are joined to the table.
+
+Most bigrams occur once or twice. A sketch of fixed size first counts all of
+them, never too low, so that tasks hand on only bigrams that may be in the
+models. With very many bigrams it lets more pass, never fewer.
 """
 
 from __future__ import annotations
@@ -25,13 +29,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procura.session import materialize
+from procura.llm.ngram_join import membership_filter, passes
+from procura.session import materialize, temporary_table
 
 LEAST = 3
-COMMON = 2**20
+COMMON = 2**21
 DISCOUNT = 0.5
 # Tokens a task counts before it hands on what it has.
 FLUSH = 4_000_000
+# Cells of the bigram sketch, and the parts in which it is added up.
+SKETCH_BITS = 28
+SKETCH_PARTS = 64
+PART_CELLS = (1 << SKETCH_BITS) // SKETCH_PARTS
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -51,56 +60,133 @@ def _pair_key(first: Column, second: Column) -> Column:
     return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(second)
 
 
-def _word_counts(hashes: np.ndarray, flags: np.ndarray) -> pd.DataFrame:
-    found, at, total = np.unique(hashes, return_inverse=True, return_counts=True)
-    return pd.DataFrame({"key": found, "target": np.bincount(at, flags, len(found)).astype(np.int64), "total": total})
+def _cells(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+
+
+def may_be_kept(frequent: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Which bigram keys lie in cells of the sketch that count ``LEAST`` or more."""
+    cells = _cells(pairs)
+    return (frequent[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
 
 
-def _pair_counts(hashes: np.ndarray, flags: np.ndarray, inner: np.ndarray) -> pd.DataFrame:
-    first, second = hashes[:-1][inner], hashes[1:][inner]
-    counted = _word_counts(pair_keys(first, second), flags[1:][inner])
-    _, at = np.unique(pair_keys(first, second), return_index=True)
+def _word_counts(hashes: np.ndarray, target: np.ndarray) -> pd.DataFrame:
+    found, at, both = np.unique(hashes, return_inverse=True, return_counts=True)
+    of_target = np.bincount(at, target, len(found)).astype(np.int64)
+    return pd.DataFrame({"key": found, "target": of_target, "total": both - of_target})
+
+
+def _pair_counts(first: np.ndarray, second: np.ndarray, target: np.ndarray) -> pd.DataFrame:
+    keys = pair_keys(first, second)
+    counted = _word_counts(keys, target)
+    _, at = np.unique(keys, return_index=True)
     # In the order of first words, which compresses better.
     return counted.assign(first=first[at], second=second[at]).drop(columns="key").sort_values("first")
 
 
-def _counts(flagged: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` (key of words, or first and second of bigrams), target and total over all texts."""
+def _sketch_parts(pairs: np.ndarray) -> pd.DataFrame:
+    """Counted cells of the sketch by part: gaps between cells as planes of bytes, then the counts up to ``LEAST``."""
+    cells, counts = np.unique(_cells(pairs), return_counts=True)
+    edges = np.searchsorted(cells, np.arange(SKETCH_PARTS + 1) * PART_CELLS)
+    parts, packed = [], []
+    for part in np.flatnonzero(np.diff(edges)):
+        held = slice(edges[part], edges[part + 1])
+        gaps = np.diff(cells[held], prepend=part * PART_CELLS).astype("<u4")
+        parts.append(part)
+        packed.append(gaps.view(np.uint8).reshape(-1, 4).T.tobytes() + np.minimum(counts[held], LEAST).astype(np.uint8).tobytes())
+    return pd.DataFrame({"part": parts, "cells": packed})
+
 
-    def summed(held: list[np.ndarray], flags: list[bool]) -> pd.DataFrame:
+def _token_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Word hashes of many texts at once, whether each is of the target, and which have a next word."""
+    held, flags, size = [], [], 0
+
+    def block() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sizes = list(map(len, held))
-        hashes, target = np.concatenate(held), np.repeat(np.array(flags, np.int64), sizes)
-        if len(keys) == 1:
-            return _word_counts(hashes, target)
         text = np.repeat(np.arange(len(held)), sizes)
-        return _pair_counts(hashes, target, text[1:] == text[:-1])
+        return np.concatenate(held), np.repeat(np.array(flags, bool), sizes), text[1:] == text[:-1]
+
+    for batch in batches:
+        for text, flag in zip(batch["text"], batch["is_target"], strict=True):
+            held.append(word_hashes(text))
+            flags.append(flag)
+            size += len(held[-1])
+            if size > FLUSH:
+                yield block()
+                held, flags, size = [], [], 0
+    if size:
+        yield block()
+
+
+def _words_and_sketch(texts: DataFrame) -> DataFrame:
+    """Per task: its word counts (key, target, total) and its part of the bigram sketch (part, cells)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, flags, size = [], [], 0
+        for hashes, target, inner in _token_blocks(batches):
+            yield _word_counts(hashes, target).assign(part=-1, cells=None)
+            pairs = pair_keys(hashes[:-1], hashes[1:])[inner & ~target[1:]]
+            yield _sketch_parts(pairs).assign(key=0, target=0, total=0)
+
+    return texts.mapInPandas(count, "key long, target long, total long, part int, cells binary")
+
+
+def _frequent_cells(sketches: DataFrame) -> np.ndarray:
+    """Bit map of the cells that count ``LEAST`` or more over all tasks; each part is added up row by row."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for text, flag in zip(batch["text"], batch["is_target"], strict=True):
-                held.append(word_hashes(text))
-                flags.append(flag)
-                size += len(held[-1])
-                if size > FLUSH:
-                    yield summed(held, flags)
-                    held, flags, size = [], [], 0
-        if size:
-            yield summed(held, flags)
+            for part, packed in zip(batch["part"], batch["cells"], strict=True):
+                planes = np.frombuffer(packed, np.uint8).reshape(5, -1)
+                cells = np.cumsum(np.ascontiguousarray(planes[:4].T).view("<u4").ravel(), dtype=np.int64)
+                total = sums.setdefault(part, np.zeros(PART_CELLS, np.uint8))
+                total[cells] = np.minimum(total[cells] + planes[4], LEAST)
+        for part, total in sums.items():
+            yield pd.DataFrame({"part": [part], "bits": [np.packbits(total >= LEAST).tobytes()]})
+
+    frequent = np.zeros((SKETCH_PARTS, PART_CELLS // 8), np.uint8)
+    for row in sketches.repartition(SKETCH_PARTS, "part").mapInPandas(add, "part int, bits binary").toLocalIterator():
+        frequent[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return frequent.ravel()
+
+
+def _frequent_pairs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """first, second, target and total of all bigrams that occur ``LEAST`` times."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for hashes, target, inner in _token_blocks(batches):
+            first, second, target = hashes[:-1][inner], hashes[1:][inner], target[1:][inner]
+            kept = may_be_kept(shared.value, pair_keys(first, second))
+            yield _pair_counts(first[kept], second[kept], target[kept])
+
+    counted = texts.mapInPandas(count, "target long, total long, first long, second long").groupBy("first", "second")
+    return counted.agg(F.sum("target").alias("target"), F.sum("total").alias("total")).where(F.col("total") >= LEAST)
+
 
-    parts = flagged.mapInPandas(count, ", ".join(f"{c} long" for c in [*keys, "target", "total"]))
-    return parts.groupBy(*keys).agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
+def _target_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """Texts of the target documents. Ids grow with the corpus, so a bit map of fixed size spares shuffling most other texts."""
+    chosen = target.select("doc_id").distinct()
+    bits = docs.sparkSession.sparkContext.broadcast(membership_filter(chosen.select(F.xxhash64("doc_id").alias("set_id"))))
+
+    @F.pandas_udf("boolean")
+    def likely(ids: pd.Series) -> pd.Series:
+        return pd.Series(passes(bits.value, ids.to_numpy(np.int64)))
+
+    near = docs.select("doc_id", "text").where("text IS NOT NULL").where(likely(F.xxhash64("doc_id")))
+    return near.join(chosen.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
 
 
 @dataclass
 class BigramModels:
     """``terms`` (key, total, target_loss, background_loss) of words, last words and bigrams, and what
     each token of a text loses besides them under both models; ``common`` is the total from which
-    tasks hold a term."""
+    tasks hold a term, ``frequent`` the bit map of bigrams that may be terms."""
 
     terms: DataFrame
     token_loss: tuple[float, float]
     common: float
+    frequent: np.ndarray
 
 
 def learn_models(docs: DataFrame, target: DataFrame, common: int = COMMON) -> BigramModels:
@@ -108,16 +194,16 @@ def learn_models(docs: DataFrame, target: DataFrame, common: int = COMMON) -> Bi
 
     Without target documents both models are equal but for smoothing.
     """
-    # Target ids grow with the corpus, so they are never broadcast; the hash join spares sorting the texts.
-    chosen = target.select("doc_id").distinct().withColumn("_target", F.lit(True)).hint("shuffle_hash")
-    joined = docs.select("doc_id", "text").join(chosen, "doc_id", "left").where("text IS NOT NULL")
-    flagged = materialize(joined.select("text", F.coalesce("_target", F.lit(False)).alias("is_target")), "target-texts")
-
-    counted = materialize(_counts(flagged, ["key"]), "word-counts")
+    with temporary_table(_target_texts(docs, target), "target-texts") as of_target:
+        texts = docs.where("text IS NOT NULL").select("text", F.lit(False).alias("is_target")).union(of_target.select("text", F.lit(True)))
+        with temporary_table(_words_and_sketch(texts), "words-and-sketch") as parts:
+            frequent = _frequent_cells(parts.where("part >= 0").select("part", "cells"))
+            words = parts.where("part = -1").groupBy("key").agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
+            counted = materialize(words, "word-counts")
+        pairs = materialize(_frequent_pairs(texts, frequent), "bigram-counts")
     kept = F.col("total") >= LEAST
     sums = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("target", "total")], *[F.coalesce(F.sum(F.when(kept, F.col(c))), F.lit(0)) for c in ("target", "total")], F.count_if(kept)).first()
     tokens, rare, symbols = sums[:2], (sums[0] - sums[2], sums[1] - sums[3]), sums[4] + 1
-    pairs = materialize(_counts(flagged, ["first", "second"]).where(kept), "bigram-counts")
 
     def word_p(count: Column | float, model: int):
         return (count + DISCOUNT) / (tokens[model] + DISCOUNT * symbols)
@@ -146,26 +232,31 @@ def learn_models(docs: DataFrame, target: DataFrame, common: int = COMMON) -> Bi
     of_last = words.select(*term(F.bitwise_not("key"), fallback))
     gains = [-F.log1p(seen[c] / (F.col(f"{c}_left") * F.col(f"{c}_p"))) for c in names]
     of_pairs = pairs.join(before, "first").join(after, "second").select(*term(_pair_key(F.col("first"), F.col("second")), gains))
-    return BigramModels(materialize(of_words.union(of_last).union(of_pairs), "loss-terms"), token_loss, tokens[1] / common)
+    return BigramModels(materialize(of_words.union(of_last).union(of_pairs), "loss-terms"), token_loss, tokens[1] / common, frequent)
 
 
-def _text_terms(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all terms of some texts, and the number of the text of each."""
+def _text_terms(hashes: list[np.ndarray], frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, last words and ``frequent`` bigrams of some texts, and the number of the text of each."""
     sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
     flat, text = np.concatenate(hashes), np.repeat(np.arange(len(hashes)), sizes)
     inner = text[1:] == text[:-1]
     filled = np.flatnonzero(sizes)
-    keys = [flat, pair_keys(flat[:-1], flat[1:])[inner], ~flat[np.cumsum(sizes)[filled] - 1]]
-    return np.concatenate(keys), np.concatenate([text, text[1:][inner], filled])
+    pairs, of_pairs = pair_keys(flat[:-1], flat[1:])[inner], text[1:][inner]
+    kept = may_be_kept(frequent, pairs)
+    keys = [flat, pairs[kept], ~flat[np.cumsum(sizes)[filled] - 1]]
+    return np.concatenate(keys), np.concatenate([text, of_pairs[kept], filled])
 
 
 def score_documents(docs: DataFrame, models: BigramModels) -> DataFrame:
     """doc_id, n_tokens, target_loss, background_loss (nats per token) and score, their difference.
 
     Texts that are null or have no words have 0 tokens and null losses and score.
+    Repeated rows each get their own, equal, row; an empty table gives none. Other
+    columns are ignored.
     """
     held = models.terms.where(F.col("total") >= models.common).toPandas().sort_values("key")
     shared = docs.sparkSession.sparkContext.broadcast((held["key"].to_numpy(np.int64), held[["target_loss", "background_loss"]].to_numpy(np.float64).T.copy()))
+    frequent = docs.sparkSession.sparkContext.broadcast(models.frequent)
     token_loss = models.token_loss
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +267,7 @@ def score_documents(docs: DataFrame, models: BigramModels) -> DataFrame:
                 batch = whole.slice(k, 500)
                 hashes = [word_hashes(text) for text in batch.column("text").to_pylist()]
                 sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
-                keys, text = _text_terms(hashes)
+                keys, text = _text_terms(hashes, frequent.value)
                 at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
                 common = known[at] == keys if len(known) else np.zeros(len(keys), bool)
                 sums = [sizes * token_loss[m] + np.bincount(text[common], losses[m][at[common]], len(sizes)) for m in (0, 1)]
