@@ -36,7 +36,7 @@ LEAST = 3
 COMMON = 2**21
 DISCOUNT = 0.5
 # Tokens a task counts before it hands on what it has.
-FLUSH = 4_000_000
+FLUSH = 1_000_000
 # Cells of the bigram sketch, and the parts in which it is added up.
 SKETCH_BITS = 28
 SKETCH_PARTS = 64
@@ -254,8 +254,10 @@ def score_documents(docs: DataFrame, models: BigramModels) -> DataFrame:
     Repeated rows each get their own, equal, row; an empty table gives none. Other
     columns are ignored.
     """
-    held = models.terms.where(F.col("total") >= models.common).toPandas().sort_values("key")
-    shared = docs.sparkSession.sparkContext.broadcast((held["key"].to_numpy(np.int64), held[["target_loss", "background_loss"]].to_numpy(np.float64).T.copy()))
+    held = models.terms.where(F.col("total") >= models.common).select("key", "target_loss", "background_loss").toArrow()
+    keys, *losses = (held.column(c).to_numpy() for c in held.column_names)
+    order = np.argsort(keys)
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], np.stack([c[order] for c in losses])))
     frequent = docs.sparkSession.sparkContext.broadcast(models.frequent)
     token_loss = models.token_loss
 
