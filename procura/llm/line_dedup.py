@@ -6,9 +6,9 @@ lines is made of two names of k lines, so suffixes with equal names lie in one
 longest-common-prefix interval of that depth. A copy counts from ``min_words``
 words on, so each suffix is named to the depth where it reaches them, which
 two overlapping power-of-two names cover exactly; the same is done for the
-lines before each line. A run repeats as a whole if and only if it is covered
-by such blocks that repeat, so joining the repeated blocks of a document gives
-its maximal repeated runs.
+lines before each line. Every line of a run that repeats lies in such a block
+that repeats, and every such block is a copy itself, so the repeated blocks of a
+document hold exactly the lines to delete.
 
 Everything is DataFrame functions. Names are made within each row; the rows
 shuffled are one small row per line, first pre-aggregated by name. Frequent
@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procura.llm.tables import unused_name
 from procura.session import materialize
 
 SALTS = 16
@@ -115,19 +116,22 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return runs.groupBy("doc_id", "text_hash", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
-def remove_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``docs`` without the later copies of repeated line runs, and ``removed_lines`` per row.
+def remove_repeated_runs(docs: DataFrame, min_words: int = 50, removed: str = "removed_lines") -> DataFrame:
+    """``docs`` without the later copies of repeated line runs, and the number of lines that went as ``removed``.
 
-    All rows and columns stay; only ``text`` changes. A row whose whole text is a
-    copy keeps an empty text. Null texts stay null, texts without a repeated run
-    stay as they are, blank lines inside a removed run go with it.
+    All rows and columns stay; only ``text`` changes, and a column named as
+    ``removed`` is replaced. A row whose whole text is a copy keeps an empty text.
+    Null texts stay null, texts without a repeated run stay as they are, blank
+    lines inside a removed run go with it. Repeated rows are treated alike; an
+    empty table stays empty.
     """
-    own = docs.withColumn("_text_hash", F.xxhash64("text"))
-    runs = repeated_runs(docs, min_words).groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
-    joined = own.join(runs, F.col("_text_hash").eqNullSafe(F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda line, n: ~F.exists("_runs", lambda run: n.between(run.first, run.last)))
-    removed = F.aggregate(F.coalesce("_runs", F.array()), F.lit(0).cast("long"), lambda total, run: total + run.last - run.first + 1)
+    own_hash, doc, text_hash, held = (unused_name(docs, name) for name in ("own_hash", "run_doc", "run_hash", "runs"))
+    runs = repeated_runs(docs, min_words).groupBy(F.col("doc_id").alias(doc), F.col("text_hash").alias(text_hash)).agg(F.collect_list(F.struct("first", "last")).alias(held))
+    joined = docs.withColumn(own_hash, F.xxhash64("text")).join(runs, F.col(own_hash).eqNullSafe(F.col(text_hash)) & F.col("doc_id").eqNullSafe(F.col(doc)), "left")
+    kept = F.filter(F.split("text", "\n", -1), lambda line, n: ~F.exists(held, lambda run: n.between(run.first, run.last)))
+    lines = F.aggregate(F.coalesce(held, F.array()), F.lit(0).cast("long"), lambda total, run: total + run.last - run.first + 1)
+    text = F.when(F.col(held).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
     return joined.select(
-        *[F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.when(F.col("_runs").isNull(), F.lit(0).cast("long")).otherwise(removed).alias("removed_lines"),
+        *[text if c == "text" else F.col(c) for c in docs.columns if c.lower() != removed.lower()],
+        F.when(F.col(held).isNull(), F.lit(0).cast("long")).otherwise(lines).alias(removed),
     )

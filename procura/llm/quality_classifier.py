@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from procura.llm.tables import unused_name
+
 PASSAGE_WORDS = 128
 # Shares of 127 ASCII codes and of other bytes, distinct words, immediate repeats, word length, filled part of the passage.
 FEATURES = 132
@@ -148,5 +150,9 @@ def score_documents(docs: DataFrame, model: AttentionClassifier, threshold: floa
 
 
 def keep_good_documents(docs: DataFrame, model: AttentionClassifier, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` predicted as good, with all their columns."""
-    return docs.withColumn("_score", quality_score(F.col("text"), model)).where(F.col("_score") >= threshold).drop("_score")
+    """The rows of ``docs`` predicted as good, with all their columns, whatever their names.
+
+    Repeated rows stay or go together; an empty table gives none.
+    """
+    score = unused_name(docs, "score")
+    return docs.withColumn(score, quality_score(F.col("text"), model)).where(F.col(score) >= threshold).drop(score)

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procura.llm.tables import unused_name
+
 SYMBOLS = "#*$%&|<>"
 ASCII_SPACES = " \t\n\v\f\r"
 SENTENCE_MARKS = (".", "!", "?", ":", ";", "…", "。", "！", "？")
@@ -157,6 +159,7 @@ def assess_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFra
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Documents that pass, without their removed lines; all columns stay, ``n_chars`` follows the new text."""
-    judged = docs.withColumn("_quality", assessment(F.col("text"), rules, with_text=True)).where("_quality.kept")
-    cleaned = judged.withColumn("text", F.col("_quality.clean_text")).drop("_quality")
+    verdict = unused_name(docs, "verdict")
+    judged = docs.withColumn(verdict, assessment(F.col("text"), rules, with_text=True)).where(F.col(verdict).kept)
+    cleaned = judged.withColumn("text", F.col(verdict).clean_text).drop(verdict)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned

@@ -243,6 +243,18 @@ def test_scores_and_token_counts_take_odd_and_empty_tables(spark, empty):
     assert [len(f.collect()) for f in found] == [0 if empty else len(ODD) + 2] * 3
 
 
+def test_pipeline_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    import corpus_pipeline
+
+    names = ["score", "verdict", "removed_lines", "own_hash", "run_doc", "run_hash", "runs", "kept_id", "text_hash", "row", "_hash", "_runs", "first", "last"]
+    prose = [" ".join(f"word{i * k % 97}" for i in range(1, 60)) + "." for k in range(1, 5)]
+    docs = spark.createDataFrame([(i, text, *[f"{name} {i}" for name in names]) for i, text in enumerate(prose)], f"{SCHEMA}, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(os.path.join(tmp_path, "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert sorted(stage(spark, docs, str(tmp_path)).collect()) == sorted(docs.collect())
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == len(prose)
+
+
 @pytest.mark.parametrize("empty", [True, False])
 def test_pipeline_stages_take_odd_and_empty_tables(spark, tmp_path, empty):
     import corpus_pipeline
