@@ -5,6 +5,7 @@ import os
 import pytest
 from bm25_brute import terms
 from bm25_brute import top_k as brute_top_k
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from support import data_root
 
@@ -45,6 +46,22 @@ def test_top_k_matches_exhaustive_scoring(spark, stem, k):
     assert got == expected
 
 
+def test_common_words_make_no_rows_for_each_pair(spark):
+    # Made-up names: all 400 queries and 3000 texts share one word, and few share another.
+    docs = spark.range(3000).select(F.concat(F.lit("товар w"), F.col("id") % 700, F.lit(" n"), "id").alias("name"))
+    queries = spark.range(400).select(F.concat(F.lit("товар w"), "id").alias("query"))
+    seen = Observation("hits")
+    asked, terms = S.query_index(queries, False)
+    texts, weights = S.text_index(docs, "name", False)
+    places = texts.select("_text", F.col("_text").alias("_place"))
+    hits = S.best_documents(terms, weights, places, 2).observe(seen, F.count("*").alias("rows"))
+    assert hits.select("_query").distinct().count() == 400
+    assert seen.get["rows"] <= 400 * 2 * S.LEAST_BLOCKS
+    got = S.top_k(queries, docs, "name", 2, ["name"], False)
+    want = S.top_k(queries, docs, "name", 2, ["name"], False, exhaustive=True)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_tokens_and_stems(spark):
     text = "Бумага офисная А4, 80 г/м2, 0,5 мм; don't a.b №203 __"
     got = spark.createDataFrame([(text,)], "t string").select(word_tokens(F.col("t"))).first()[0]
