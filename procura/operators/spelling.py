@@ -8,7 +8,7 @@ where a piece may stand, and pairs that meet are checked by their edit distance.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,20 +36,26 @@ def close_names(texts: DataFrame, names: DataFrame, most: int = 2) -> DataFrame:
         keys.append(F.struct(F.lit(number).alias("number"), F.substring(F.col("name"), start + 1, size).alias("part")))
     listed = listed.select("name", "length", F.inline(F.array(*keys)))
 
-    asked = texts.where("text IS NOT NULL").select("text").distinct()
-    lengths = F.filter(F.transform(F.sequence(F.lit(-most), F.lit(most)), lambda d: F.char_length("text") + d), lambda n: n >= 0)
-    asked = asked.select("text", F.explode(lengths).alias("length"))
+    # A name within reach has a piece without edits that as many edits precede as pieces do, and the others follow it.
+    # So these places, counted from the start and from the end, are all where that piece can stand.
     places = []
-    for number in range(pieces):
-        start, size = _piece(F.col("length"), number, pieces)
-        for shift in range(-most, most + 1):
-            at = start + shift
-            inside = (at >= 0) & (at + size <= F.char_length("text"))
-            places.append(F.when(inside, F.struct(F.lit(number).alias("number"), F.substring(F.col("text"), at + 1, size).alias("part"))))
-    asked = asked.select("text", "length", F.inline(F.array_distinct(F.array_compact(F.array(*places)))))
+    for longer in range(-most, most + 1):
+        length = F.char_length("text") + longer
+        for number in range(pieces):
+            start, size = _piece(length, number, pieces)
+            for shift in range(-number, number + 1):
+                if abs(shift + longer) <= most - number:
+                    at = start + shift
+                    inside = (length >= 0) & (at >= 0) & (at + size <= F.char_length("text"))
+                    part = F.substring(F.col("text"), at + 1, size)
+                    places.append(F.when(inside, F.struct(length.alias("length"), F.lit(number).alias("number"), part.alias("part"))))
+    asked = texts.where("text IS NOT NULL").select("text").distinct()
+    asked = asked.select("text", F.inline(F.array_distinct(F.array_compact(F.array(*places)))))
 
-    pairs = asked.join(listed, ["length", "number", "part"]).select("text", "name").distinct()
-    return pairs.withColumn("distance", F.levenshtein("text", "name", most)).where("distance >= 0")
+    # Both sides hold several rows per text, which Spark doesn't foresee: without the hint it may broadcast them.
+    # Distances are taken before repeated pairs are dropped, so only close pairs are shuffled.
+    pairs = asked.join(listed.hint("merge"), ["length", "number", "part"])
+    return pairs.select("text", "name", F.levenshtein("text", "name", most).alias("distance")).where("distance >= 0").distinct()
 
 
 def nearest_names(texts: DataFrame, names: DataFrame, most: int = 2) -> DataFrame:
@@ -62,8 +68,8 @@ def nearest_names(texts: DataFrame, names: DataFrame, most: int = 2) -> DataFram
     spelled = names.where("name IS NOT NULL").withColumn("plain", plain_spelling("name"))
     asked = texts.where("text IS NOT NULL").select("text", plain_spelling("text").alias("plain")).distinct()
     close = close_names(asked.select(F.col("plain").alias("text")), spelled.select(F.col("plain").alias("name")), most)
-    least = close.groupBy("text").agg(F.min("distance").alias("distance"))
-    nearest = close.join(least, ["text", "distance"]).select(F.col("text").alias("asked"), "distance", F.col("name").alias("plain"))
+    least = F.min("distance").over(Window.partitionBy("text"))
+    nearest = close.withColumn("least", least).where("distance = least").select(F.col("text").alias("asked"), "distance", F.col("name").alias("plain"))
     # Spellings that differ only in case or spaces are names of their own.
     per_plain = spelled.groupBy("plain").agg(F.count("*").alias("names"), F.min(F.struct(-F.col("weight"), "name")).alias("best"))
     chosen = nearest.join(per_plain, "plain").groupBy("asked", "distance").agg(F.sum("names").alias("candidates"), F.min("best").alias("best"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from procura.functions.text import stem_word, word_tokens
 from procura.operators import search as S
+from procura.operators.contracts import contract_date_facts, product_contract_stats
 from procura.operators.spelling import nearest_names
 from procura.plans import contract_jobs, ledger_jobs, table_jobs
 from procura.session import materialize, new_folder
@@ -82,8 +83,11 @@ def search_storage_costs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def contract_hits(spark: SparkSession, base_dir: str, queries: DataFrame, k: int) -> DataFrame:
-    docs = contract_jobs.product_contract_stats(spark, base_dir)
-    return S.top_k(queries, docs, "spgz_name", k, ["spgz_name"], stem=True)
+    return product_hits(contract_jobs.product_contract_stats(spark, base_dir), queries, k)
+
+
+def product_hits(products: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    return S.top_k(queries, products, "spgz_name", k, ["spgz_name"], stem=True)
 
 
 def search_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,9 +133,11 @@ def search_distinct_top5(spark: SparkSession, base_dir: str) -> DataFrame:
 def resolve_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """The product that each typed request means: the nearest spelling, else the best hit by its words."""
     requests = read_search_requests(spark, base_dir).where("request_text IS NOT NULL").select(F.col("request_text").alias("text")).distinct()
-    products = contract_jobs.contracts_table(spark, base_dir).groupBy(F.col("spgz_name").alias("name")).agg(F.count("*").alias("weight"))
+    contracts = contract_jobs.stored_lots(spark, base_dir, *contract_jobs.FACT_COLUMNS)
+    products = contracts.groupBy(F.col("spgz_name").alias("name")).agg(F.count("*").alias("weight"))
     spelled = materialize(nearest_names(requests, products), "spelled-requests").withColumn("found_by", F.lit("spelling"))
     others = requests.join(spelled, "text", "left_anti").select(F.col("text").alias("query"))
-    found = contract_hits(spark, base_dir, others, 1).select(F.col("query").alias("text"), F.col("spgz_name").alias("name"), F.lit("words").alias("found_by"))
+    hits = product_hits(product_contract_stats(contract_date_facts(contracts)), others, 1)
+    found = hits.select(F.col("query").alias("text"), F.col("spgz_name").alias("name"), F.lit("words").alias("found_by"))
     together = spelled.unionByName(found, allowMissingColumns=True)
     return requests.join(together, "text", "left").select(F.col("text").alias("request_text"), F.col("name").alias("spgz_name"), "found_by", "distance", "candidates")

@@ -35,3 +35,12 @@ def test_ties_fall_to_the_most_used_name(spark):
     texts = spark.createDataFrame([("стол в",), (" СТОЛ а ",), ("кресло",), (None,)], "text string")
     rows = {tuple(r) for r in nearest_names(texts, names).collect()}
     assert rows == {("стол в", "Стол Б", 1, 3), (" СТОЛ а ", "стол  а", 0, 2)}
+
+
+def test_parts_of_texts_are_never_broadcast(spark, capsys):
+    """Tables that look small hold many parts, which must not pass through Spark's driver."""
+    texts = spark.range(50).selectExpr("concat('стол ', id) AS text")
+    names = spark.range(50).selectExpr("concat('стул ', id) AS name")
+    close_names(texts, names).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
