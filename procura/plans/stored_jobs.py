@@ -94,13 +94,15 @@ def build_search_index(spark: SparkSession, base_dir: str, index_dir: str | None
     folder = index_dir or new_folder(spark, "search-index")
     if rebuild or current_version_path(spark, folder) is None:
         classifier = table_jobs.build_classifier(spark, base_dir)
+        contracts = ledger_jobs.lots(spark, base_dir, *contract_jobs.FACT_COLUMNS)
+        costs = FIN.storage_cost_stats(ledger_jobs.stock_quarters(spark, base_dir, contracts))
         fields = [
             ("kpgz", "kpgz_name", classifier, False),
             ("kpgz", "spgz_name", classifier, False),
-            ("storage_costs", "category", ledger_jobs.storage_cost_stats(spark, base_dir), False),
-            ("contracts", "spgz_name", contract_jobs.product_contract_stats(spark, base_dir), True),
+            ("storage_costs", "category", costs, False),
+            ("contracts", "spgz_name", C.product_contract_stats(C.contract_date_facts(contracts)), True),
             ("restrictions", "name", read_table(spark, base_dir, "restrictions"), True),
-            ("subjects", "contract_subject", contract_jobs.contracts_table(spark, base_dir), True),
+            ("subjects", "contract_subject", contracts, True),
         ]
         replace_table(all_postings(fields), folder)
     return index_statistics(read_current(spark, folder))
