@@ -6,7 +6,7 @@ import pytest
 from support import data_root
 
 from procura.operators import contracts as C
-from procura.plans import product_jobs, stored_jobs
+from procura.plans import product_jobs, report_jobs, stored_jobs
 from procura.session import checkpoint_root
 
 
@@ -17,7 +17,7 @@ def written(spark, name):
 
 @pytest.mark.parametrize(
     "job",
-    [product_jobs.build_product_store, stored_jobs.build_search_index],
+    [product_jobs.build_product_store, stored_jobs.build_search_index, report_jobs.inflow_history_forecast],
 )
 def test_repeated_lots_are_dropped_and_names_matched_once(spark, monkeypatch, job):
     dropped, drop = [], C.distinct_contract_rows
