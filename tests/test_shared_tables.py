@@ -17,7 +17,13 @@ def written(spark, name):
 
 @pytest.mark.parametrize(
     "job",
-    [product_jobs.build_product_store, stored_jobs.build_search_index, report_jobs.inflow_history_forecast],
+    [
+        product_jobs.build_product_store,
+        stored_jobs.build_search_index,
+        report_jobs.inflow_history_forecast,
+        report_jobs.forecast_text_lines,
+        report_jobs.purchase_forecast_summary,
+    ],
 )
 def test_repeated_lots_are_dropped_and_names_matched_once(spark, monkeypatch, job):
     dropped, drop = [], C.distinct_contract_rows
