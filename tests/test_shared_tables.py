@@ -22,6 +22,7 @@ def written(spark, name):
         stored_jobs.build_search_index,
         report_jobs.inflow_history_forecast,
         report_jobs.forecast_text_lines,
+        report_jobs.export_search_documents,
         report_jobs.purchase_forecast_summary,
     ],
 )
