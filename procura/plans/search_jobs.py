@@ -97,7 +97,7 @@ def search_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restriction_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best restriction entry per product name of the contracts (stemmed relevance of the entry name)."""
-    queries = contract_jobs.contracts_table(spark, base_dir).select(F.col("spgz_name").alias("query"))
+    queries = contract_jobs.contracts_table(spark, base_dir, "spgz_name").select(F.col("spgz_name").alias("query"))
     docs = read_table(spark, base_dir, "restrictions")
     hits = S.top_k(queries, docs, "name", 1, ["entity_id", "okpd2_code", "restrictions"], stem=True)
     return hits.select("query", "entity_id", "okpd2_code", "name", "doughters", "restrictions", "score")

@@ -1,13 +1,15 @@
 """Jobs of several steps write what these share once."""
 
 import os
+from decimal import Decimal
 
 import pytest
 from support import data_root
 
 from procura.operators import contracts as C
-from procura.plans import product_jobs, report_jobs, stored_jobs
+from procura.plans import contract_jobs, product_jobs, report_jobs, stored_jobs
 from procura.session import checkpoint_root
+from procura.sources.schemas import CONTRACT_LOTS
 
 
 def written(spark, name):
@@ -33,3 +35,20 @@ def test_repeated_lots_are_dropped_and_names_matched_once(spark, monkeypatch, jo
     assert job(spark, os.path.join(data_root(), "sf0.001")).count() > 0
     assert len(dropped) == 1
     assert len(written(spark, "matched-ledger") - before) == 1
+
+
+def test_columns_that_a_job_does_not_read_are_not_shuffled(spark):
+    lots = contract_jobs.contracts_table(spark, os.path.join(data_root(), "sf0.001"), "spgz_name", "contract_date")
+    keys = [line for line in lots._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert keys and all("spgz_name" in k and "customer" not in k for k in keys)
+
+
+def test_rows_that_differ_in_unread_columns_stay_apart(spark):
+    # Made-up lots: one repeated row, and others that differ from it in a single column.
+    first = {f.name: None for f in CONTRACT_LOTS.fields} | {"reg_num": 1, "spgz_name": "a", "ikz": "1", "customer": "2"}
+    changes = [{}, {}, {"ikz": "12", "customer": ""}, {"ikz": "", "customer": "12"}, {"customer": None}, {"paid_percentage": Decimal(0)}]
+    changes += [{"fulfilled_by_supplier": v} for v in ("", "0", "-0.0", "1", "1.0")]
+    lots = spark.createDataFrame([tuple((first | c).values()) for c in changes], CONTRACT_LOTS)
+    narrow = C.build_contracts(C.lot_columns(lots, ["spgz_name"]))
+    assert narrow.columns == ["spgz_name"]
+    assert narrow.count() == C.build_contracts(lots).count() == 7
