@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from procura.operators.matching import CONTRACT_HIT_ORDER, NAME_MATCH, match_names
+from procura.operators.matching import CONTRACT_HIT_ORDER, NAME_MATCH, match_names, searchable_subjects
+from procura.operators.search import Searchable
 from procura.session import materialize
 from procura.sources.sinks import read_appended
 
@@ -35,11 +36,12 @@ def contracts_version(contracts: DataFrame) -> str:
     return "-".join(str(v or 0) for v in contracts.agg(F.count("*"), *sums).first())
 
 
-def match_new_names(item_names: DataFrame, contracts: DataFrame, folder: str) -> StoredMatches:
+def match_new_names(item_names: DataFrame, contracts: DataFrame, folder: str, subjects: Searchable | None = None) -> StoredMatches:
     """Match the names of a delivery that have no stored match, and store the new matches in ``folder``.
 
     When the contracts have changed, the stored names are searched again too.
-    A delivery that stopped half way is completed by running it again.
+    A delivery that stopped half way is completed by running it again. Several
+    deliveries can share the ``searchable_subjects`` of the contracts.
     """
     spark, version = contracts.sparkSession, contracts_version(contracts)
     stored = read_appended(spark, folder, STORED)
@@ -48,6 +50,6 @@ def match_new_names(item_names: DataFrame, contracts: DataFrame, folder: str) ->
     new = materialize(known.join(current, "item_name", "left_anti"), "new-item-names")
     searched = new.count()
     if searched:
-        found = new.join(match_names(new, contracts), "item_name", "left").withColumn("contracts", F.lit(version))
+        found = new.join(match_names(new, subjects or searchable_subjects(contracts)), "item_name", "left").withColumn("contracts", F.lit(version))
         found.write.mode("append").partitionBy("contracts").parquet(folder)
     return StoredMatches(read_appended(spark, folder, STORED).where(F.col("contracts") == version).drop("contracts"), searched)

@@ -7,7 +7,7 @@ import pytest
 from support import data_root
 
 from procura.operators import contracts as C
-from procura.plans import contract_jobs, product_jobs, report_jobs, stored_jobs
+from procura.plans import contract_jobs, ledger_jobs, product_jobs, report_jobs, stored_jobs
 from procura.session import checkpoint_root
 from procura.sources.schemas import CONTRACT_LOTS
 
@@ -37,6 +37,13 @@ def test_repeated_lots_are_dropped_and_names_matched_once(spark, monkeypatch, jo
     assert len(written(spark, "matched-ledger") - before) == 1
 
 
+@pytest.mark.parametrize("job", [ledger_jobs.match_report, ledger_jobs.unmatched_lines])
+def test_names_of_ledger_and_register_are_searched_together(spark, job):
+    before = written(spark, "item-name-matches")
+    assert job(spark, os.path.join(data_root(), "sf0.001")).count() > 0
+    assert len(written(spark, "item-name-matches") - before) == 1
+
+
 def test_columns_that_a_job_does_not_read_are_not_shuffled(spark):
     lots = contract_jobs.contracts_table(spark, os.path.join(data_root(), "sf0.001"), "spgz_name", "contract_date")
     keys = [line for line in lots._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
