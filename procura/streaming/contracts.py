@@ -2,18 +2,20 @@
 
 New contract-lot export files are read as a file stream with the fixed raw
 schema. Repeats, within or across batches, are removed by a streaming
-``dropDuplicates`` whose state is kept in the query's checkpoint, so a
-restart neither loses nor repeats rows. For large state, run the session
+``dropDuplicates`` whose state, a digest per row, is kept in the query's
+checkpoint, so a restart neither loses nor repeats rows. For large state, run the session
 with the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from procura.operators.contracts import apply_contract_defaults, date_cells, facts_from_cells, rename_contract_lots
+from procura.operators.contracts import CONTRACT_COLUMNS, FACT_COLUMNS, apply_contract_defaults, date_cells, facts_from_cells, lot_columns
 from procura.sources.schemas import CONTRACT_LOTS
 from procura.sources.sinks import committed_tag_path, committed_versions, replace_table
 
@@ -26,9 +28,9 @@ def contract_lot_stream(spark: SparkSession, source_dir: str, max_files_per_trig
     return reader.parquet(source_dir)
 
 
-def distinct_new_rows(stream: DataFrame) -> DataFrame:
-    """Renamed rows, each distinct row once over the whole stream (blank and null still differ)."""
-    return rename_contract_lots(stream).dropDuplicates()
+def distinct_new_rows(stream: DataFrame, columns: Sequence[str] = CONTRACT_COLUMNS) -> DataFrame:
+    """``columns`` of the renamed rows, each distinct row once over the whole stream (blank and null still differ)."""
+    return lot_columns(stream, columns).dropDuplicates(["whole_row"]).drop("whole_row")
 
 
 def start_contracts_merge(
@@ -102,7 +104,7 @@ def start_date_facts_stream(
     merge_every: int = 50,
 ) -> StreamingQuery:
     """Keep the per-product contract date facts current as contract lots stream in."""
-    rows = distinct_new_rows(contract_lot_stream(spark, source_dir, max_files_per_trigger))
+    rows = distinct_new_rows(contract_lot_stream(spark, source_dir, max_files_per_trigger), FACT_COLUMNS)
     writer = rows.writeStream.foreachBatch(lambda df, batch_id: add_date_changes(df, batch_id, state_dir, merge_every))
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
