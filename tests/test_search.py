@@ -1,7 +1,10 @@
 """Batch BM25 search against an exhaustive Python scorer, on made-up rows and on the sample tables."""
 
 import os
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from bm25_brute import terms
 from bm25_brute import top_k as brute_top_k
@@ -62,6 +65,18 @@ def test_common_words_make_no_rows_for_each_pair(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_ties_take_no_memory_for_each_pair():
+    # Made-up block: every query ties with every document.
+    queries = pa.table({"_query": np.arange(2048), "terms": [[1]] * 2048, "times": [[1]] * 2048})
+    docs = pa.table({"_place": np.arange(4096), "terms": [[1]] * 4096, "weights": [[0.5]] * 4096})
+    tracemalloc.start()
+    found = S.block_scorer(2)(queries, docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(zip(found["_query"].to_pylist(), found["_place"].to_pylist(), strict=True)) == [(q, d) for q in range(2048) for d in (0, 1)]
+    assert peak < 150e6
+
+
 def test_tokens_and_stems(spark):
     text = "Бумага офисная А4, 80 г/м2, 0,5 мм; don't a.b №203 __"
     got = spark.createDataFrame([(text,)], "t string").select(word_tokens(F.col("t"))).first()[0]
