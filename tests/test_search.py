@@ -77,6 +77,14 @@ def test_ties_take_no_memory_for_each_pair():
     assert peak < 150e6
 
 
+def test_texts_count_their_words_without_a_shuffle(spark, capsys):
+    texts = spark.createDataFrame([(1, 2, ["a", "a", "b"]), (2, 1, []), (3, 1, ["b"])], "_text long, copies long, terms array<string>")
+    got = S.postings(texts)
+    assert sorted(map(tuple, got.collect())) == [(1, "a", 2, 3, 2), (1, "b", 1, 3, 2), (3, "b", 1, 1, 1)]
+    got.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_tokens_and_stems(spark):
     text = "Бумага офисная А4, 80 г/м2, 0,5 мм; don't a.b №203 __"
     got = spark.createDataFrame([(text,)], "t string").select(word_tokens(F.col("t"))).first()[0]
