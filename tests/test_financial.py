@@ -4,6 +4,7 @@ import os
 
 import duckdb
 from bm25_brute import top_k as brute_top_k
+from pyspark.sql import functions as F
 from support import assert_same_rows, data_root, spark_rows
 
 from procura.operators import financial as FIN
@@ -91,3 +92,16 @@ def test_enrichment_keeps_every_line(spark):
     enriched = M.enrich_ledger_with_matches(ledger, match)
     assert enriched.count() == ledger.count()
     assert enriched.select("id").distinct().count() == ledger.count()
+
+
+def test_dates_without_lines_are_not_shuffled(spark, capsys):
+    measures = ", ".join(f"1.0BD AS {m}" for m in FIN.FLOW_MEASURES)
+    ledger = spark.sql(f"SELECT DATE'2022-03-31' AS report_date, 'c' AS contract_id_match_1, '1' AS lot_number_match_1, {measures}")
+    ledger = ledger.unionByName(ledger.withColumns({"report_date": F.lit("2022-06-30").cast("date"), "contract_id_match_1": F.lit("other")}))
+    contracts = spark.createDataFrame([("c", 1, "a"), ("d", 1, "b"), ("d", 2, None)], "contract_id string, lot_number int, spgz_name string")
+    quarters = FIN.financial_quarters(ledger, contracts)
+    got = {(r.spgz_name, r.report_date.month): float(r.turnovers_debit_price) for r in quarters.collect()}
+    assert got == {("a", 3): 1, ("a", 6): 0, ("b", 3): 0, ("b", 6): 0, (None, 3): 0, (None, 6): 0}
+    FIN.financial_quarters(ledger, contracts).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode") < plan.index("Exchange")
