@@ -57,10 +57,11 @@ def rebuild_tables(spark: SparkSession, base_dir: str, tables_dir: str | None =
     store("build_classifier", table_jobs.build_classifier(spark, base_dir))
     store("contract_date_facts", C.contract_date_facts(contracts))
     ledger = keep("build_financial_ledger", table_jobs.build_financial_ledger(spark, base_dir))
-    ledger_match = store("match_ledger_to_contracts", M.match_ledger_to_contracts(ledger, contracts))
-    enriched = store("enrich_ledger_with_matches", M.enrich_ledger_with_matches(ledger, ledger_match))
     register = keep("build_asset_register", table_jobs.build_asset_register(spark, base_dir))
-    register_match = store("match_assets_to_contracts", M.match_assets_to_contracts(register, contracts))
+    matches = M.written_matches(contracts, ledger, register)
+    ledger_match = store("match_ledger_to_contracts", M.match_ledger_to_contracts(ledger, contracts, matches))
+    enriched = store("enrich_ledger_with_matches", M.enrich_ledger_with_matches(ledger, ledger_match))
+    register_match = store("match_assets_to_contracts", M.match_assets_to_contracts(register, contracts, matches))
     store("enrich_assets_with_matches", M.enrich_assets_with_matches(register, register_match))
     store("financial_quarters", FIN.financial_quarters(enriched, contracts))
 
