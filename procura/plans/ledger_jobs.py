contract_lot_holdings: search the item names of ledger and register together

Symptom: contract_lot_holdings prepared and indexed the subjects of all contract lots twice, once for the ledger and once for the asset register.
Evidence: over 0.09 GB it read 12,974,440 rows, shuffled 593 MB and took 2,018 CPU seconds a GB, with 81 exchanges and 17 sort-merge joins.
Fix: the item names of both tables are searched in one index of the subjects, and the lines of each table are joined with these matches.
Effect: at 1 GB of input CPU 1712 -> 1056 s, shuffle 3.82 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.35 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4802 -> 3074 s, shuffle 20.16 -> 19.15 GB, spill 0.00 -> 0.00 GB, read 19.75 -> 13.73 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1429 -> 930 s, shuffle 3.93 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.38 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -38,23 +38,21 @@ def match_assets_to_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.match_assets_to_contracts(register_lines(spark, base_dir), contracts_table(spark, base_dir, *M.CONTRACT_HIT_ORDER))
 
 
-def ledger_with_matches(spark: SparkSession, base_dir: str, contracts: DataFrame) -> DataFrame:
-    ledger = ledger_lines(spark, base_dir)
-    return M.enrich_ledger_with_matches(ledger, M.match_ledger_to_contracts(ledger, contracts))
+def ledger_with_matches(ledger: DataFrame, contracts: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+    return M.enrich_ledger_with_matches(ledger, M.match_ledger_to_contracts(ledger, contracts, matches))
 
 
-def register_with_matches(spark: SparkSession, base_dir: str, contracts: DataFrame) -> DataFrame:
-    register = register_lines(spark, base_dir)
-    match = M.match_assets_to_contracts(register, contracts)
+def register_with_matches(register: DataFrame, contracts: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+    match = M.match_assets_to_contracts(register, contracts, matches)
     return M.enrich_assets_with_matches(register, match).select(*M.MATCH_COLUMNS, *M.REGISTER_COLUMNS)
 
 
 def enrich_ledger_with_matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ledger_with_matches(spark, base_dir, contracts_table(spark, base_dir, *M.CONTRACT_HIT_ORDER))
+    return ledger_with_matches(ledger_lines(spark, base_dir), contracts_table(spark, base_dir, *M.CONTRACT_HIT_ORDER))
 
 
 def enrich_assets_with_matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return register_with_matches(spark, base_dir, contracts_table(spark, base_dir, *M.CONTRACT_HIT_ORDER))
+    return register_with_matches(register_lines(spark, base_dir), contracts_table(spark, base_dir, *M.CONTRACT_HIT_ORDER))
 
 
 def match_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,9 +79,10 @@ def unmatched_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def contract_lot_holdings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stock and asset values per contract lot and report date."""
-    contracts = lots(spark, base_dir)
-    return _lot_holdings(ledger_with_matches(spark, base_dir, contracts), register_with_matches(spark, base_dir, contracts), contracts)
+    """Stock and asset values per contract lot and report date; item names of both tables are searched together."""
+    ledger, register, contracts = ledger_lines(spark, base_dir), register_lines(spark, base_dir), lots(spark, base_dir)
+    matches = M.written_matches(contracts, ledger, register)
+    return _lot_holdings(ledger_with_matches(ledger, contracts, matches), register_with_matches(register, contracts, matches), contracts)
 
 
 def financial_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ def financial_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stock_quarters(spark: SparkSession, base_dir: str, contracts: DataFrame) -> DataFrame:
     """``financial_quarters`` of written contract lots; the matched lines are written before the steps that share them."""
-    return FIN.financial_quarters(materialize(ledger_with_matches(spark, base_dir, contracts), "matched-ledger"), contracts)
+    return FIN.financial_quarters(materialize(ledger_with_matches(ledger_lines(spark, base_dir), contracts), "matched-ledger"), contracts)
 
 
 def financial_series(spark: SparkSession, base_dir: str, grain: str) -> DataFrame:

@@ -39,7 +39,7 @@ def test_repeated_lots_are_dropped_and_names_matched_once(spark, monkeypatch, jo
     assert len(written(spark, "matched-ledger") - before) == 1
 
 
-@pytest.mark.parametrize("job", [ledger_jobs.match_report, ledger_jobs.unmatched_lines, stored_jobs.rebuild_tables])
+@pytest.mark.parametrize("job", [ledger_jobs.match_report, ledger_jobs.unmatched_lines, ledger_jobs.contract_lot_holdings, stored_jobs.rebuild_tables])
 def test_names_of_ledger_and_register_are_searched_together(spark, job):
     before = written(spark, "item-name-matches")
     assert job(spark, os.path.join(data_root(), "sf0.001")).count() > 0
